@@ -233,3 +233,37 @@ FACT_GRID_PRICES_SQL = _LATEST_FACT_SQL.format(
 
 FACT_API_PRICES_SQL = _LATEST_FACT_SQL.format(
     ts=_q.ts("created_at"), price=_q.units("price"), cat="category_hierarchy", table="api_feed")
+
+_LATEST_MEMBERS_SQL = """
+WITH p AS (SELECT {ts} AS created_at, item_url, brand, category FROM grid_feed),
+d AS (SELECT * FROM p WHERE created_at IS NOT NULL),
+m AS (SELECT * FROM d WHERE CAST(created_at AS DATE) = (SELECT max(CAST(created_at AS DATE)) FROM d)
+      AND item_url IS NOT NULL)
+"""
+
+DISTINCT_BRANDS_SQL = _LATEST_MEMBERS_SQL.format(ts=_q.ts("created_at")) + """
+SELECT md5(b) AS brand_hash, b AS brand FROM (SELECT DISTINCT trim(brand) AS b FROM m WHERE brand IS NOT NULL)"""
+
+DISTINCT_CATEGORIES_SQL = _LATEST_MEMBERS_SQL.format(ts=_q.ts("created_at")) + """
+SELECT md5(c) AS category_hash, c AS category, split_part(c, '/', 1), split_part(c, '/', 2),
+split_part(c, '/', 3), split_part(c, '/', 4), split_part(c, '/', 5)
+FROM (SELECT DISTINCT trim(category) AS c FROM m WHERE category IS NOT NULL)"""
+
+STAGE_PRICES_SQL = f"""
+WITH obs AS (
+  SELECT {_q.ts('created_at')} AS created_at, item_url, {_q.cents('price')} AS price, brand, category FROM grid_feed
+), p AS (
+  SELECT created_at, CAST(created_at AS DATE) AS day, lower(trim(item_url)) AS url, price,
+         md5(trim(brand)) AS brand_hash, md5(trim(category)) AS category_hash
+  FROM obs WHERE created_at IS NOT NULL
+), d AS (
+  SELECT * FROM p WHERE day = (SELECT max(day) FROM p) AND url IS NOT NULL AND price IS NOT NULL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY created_at DESC, price DESC NULLS LAST,
+         brand_hash ASC NULLS LAST, category_hash ASC NULLS LAST) AS rn FROM d
+)
+SELECT CAST(epoch(day) AS BIGINT) AS date_id, md5(url) AS url_hash, url AS item_url, price, brand_hash,
+       category_hash, created_at, md5(CAST(CAST(epoch(day) AS BIGINT) AS VARCHAR) || '-' || url) AS dateid_url_hash,
+       1 AS entry_order
+FROM r WHERE rn = 1
+"""
