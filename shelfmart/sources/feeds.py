@@ -14,9 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
-
 def file_date(name_col: str | F.Column) -> F.Column:
     """The ``yyyyMMdd`` date before the first ``-`` of a feed file name."""
     c = F.col(name_col) if isinstance(name_col, str) else name_col
@@ -27,17 +24,34 @@ def read_json_feed(spark: SparkSession, paths: str | Sequence[str], schema: T.St
                    multi_line: bool = True) -> tuple[DataFrame, DataFrame]:
     """Read feed files; return ``(records, quarantine)``.
 
-    ``records`` has the declared fields plus ``file_name``; ``quarantine``
-    holds ``(file_name, raw)`` for records that are not valid JSON objects.
+    ``records`` has ``file_name`` and the declared fields (text read as
+    declared, no inference pass; unknown fields ignored, missing ones null).
+    ``quarantine`` holds ``(file_name, raw)`` for every record that is not a
+    valid JSON object - and for a whole file that is not a JSON array when
+    ``multi_line`` - so one bad record never takes its neighbours with it.
+    Files are read as text and parsed in the JVM with ``from_json``.
     """
-    full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    raw = (spark.read.schema(full).option("multiLine", multi_line).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT).option("pathGlobFilter", "*.json")
-           .option("recursiveFileLookup", True)
-           .json(list(paths) if not isinstance(paths, str) else paths)
-           .withColumn("file_name", F.col("_metadata.file_name")))
-    records = raw.where(F.col(CORRUPT).isNull()).select("file_name", *schema.fieldNames())
-    quarantine = raw.where(F.col(CORRUPT).isNotNull()).select("file_name", F.col(CORRUPT).alias("raw"))
+    reader = spark.read.option("pathGlobFilter", "*.json").option("recursiveFileLookup", True)
+    src = list(paths) if not isinstance(paths, str) else paths
+    if multi_line:
+        files = reader.option("wholetext", True).text(src).select(
+            F.col("_metadata.file_name").alias("file_name"), "value")
+        elems = F.from_json(F.col("value"), T.ArrayType(T.StringType()))
+        files = files.withColumn("elems", elems)
+        bad_files = files.where(F.col("elems").isNull()).select("file_name", F.col("value").alias("raw"))
+        recs = files.where(F.col("elems").isNotNull()).select(
+            "file_name", F.explode("elems").alias("raw"))
+    else:
+        lines = reader.text(src).select(F.col("_metadata.file_name").alias("file_name"),
+                                        F.col("value").alias("raw"))
+        recs = lines.where(F.trim(F.col("raw")) != "")
+        bad_files = None
+    is_object = F.json_object_keys(F.col("raw")).isNotNull()
+    records = recs.where(is_object).select(
+        "file_name", F.from_json(F.col("raw"), schema).alias("r")).select("file_name", "r.*")
+    quarantine = recs.where(~is_object | F.col("raw").isNull())
+    if bad_files is not None:
+        quarantine = quarantine.unionByName(bad_files)
     return records, quarantine
 
 
