@@ -318,3 +318,52 @@ VALIDATE_FEED_ROWS_SQL = f"""SELECT feed_file, created_at, item_url, price, list
   CASE WHEN item_url IS NULL OR trim(item_url) = '' THEN 'null_url' END,
   CASE WHEN {q.cents('price')} IS NULL THEN 'bad_price' END], lambda x: x IS NOT NULL) AS reasons
 FROM grid_feed WHERE {q.ts('created_at')} IS NULL OR item_url IS NULL OR trim(item_url) = '' OR {q.cents('price')} IS NULL"""
+
+
+def price_forecast_next_day(spark: SparkSession, tables_dir: str, alpha: float = 0.5) -> DataFrame:
+    """Next-day price per grid product from its day-price history.
+
+    ``forecast_price`` is the last observed day price (prices are sticky, so
+    persistence is the baseline to beat); ``ewma_price`` is an exponentially
+    weighted mean (weight ``alpha`` on the newest day); ``backtest_mae`` is
+    the mean absolute error persistence would have made on the product's
+    own history (null with one observed day).
+    """
+    days = _grid_days(spark, tables_dir).select("url", "day", F.col("price").cast("double").alias("p"))
+    w = Window.partitionBy("url").orderBy("day")
+    ranked = days.select("url", "day", "p", F.row_number().over(w).alias("i"),
+                         F.abs(F.col("p") - F.lag("p").over(w)).alias("err"))
+    n = F.count(F.lit(1)).over(Window.partitionBy("url"))
+    weighted = ranked.withColumn("wt", F.pow(F.lit(1.0 - alpha), n - F.col("i")))
+    agg = weighted.groupBy("url").agg(
+        F.max("day").alias("last_day"), F.max_by("p", "day").alias("last_price"),
+        F.count(F.lit(1)).cast("int").alias("n_days"),
+        (F.sum(F.col("wt") * F.col("p")) / F.sum("wt")).alias("ewma_price"),
+        F.avg("err").alias("backtest_mae"))
+    return agg.select("url", "last_day", F.col("last_price").cast("decimal(18,2)").alias("last_price"),
+                      F.date_add("last_day", 1).alias("forecast_day"),
+                      F.col("last_price").cast("decimal(18,2)").alias("forecast_price"),
+                      F.round("ewma_price", 2).alias("ewma_price"), "n_days", "backtest_mae")
+
+
+def name_key(c: str) -> F.Column:
+    """Shop-independent product name: lower-case ASCII letters and digits
+    as space-separated tokens."""
+    return F.array_join(F.regexp_extract_all(F.lower(F.trim(F.col(c))), F.lit("([a-z0-9]+)"), F.lit(1)), " ")
+
+
+def cross_shop_product_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assign every listing of the four shops a ``match_key``: listings
+    whose normalised names agree are one product.  Each listing maps to its
+    key (no pairs are generated), ``n_shops`` says how many shops list it."""
+    out = None
+    for shop in FOUR_SHOPS:
+        feed = read_table(spark, tables_dir, FEED_TABLES[shop])
+        part = feed.select(F.lit(shop).alias("source"), url_key("item_url").alias("url"), "name").where(
+            "url IS NOT NULL AND name IS NOT NULL")
+        out = part if out is None else out.unionByName(part)
+    listings = pick_one(out.withColumn("key", name_key("name")).where("key != ''"),
+                        ["source", "url"], [("name", False, True)])
+    keyed = listings.withColumn("match_key", F.md5("key"))
+    shops = keyed.groupBy("match_key").agg(F.countDistinct("source").alias("n_shops"))
+    return keyed.join(shops, "match_key").select("source", "url", "name", "match_key", "n_shops")

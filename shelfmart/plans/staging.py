@@ -209,3 +209,28 @@ TRY_CAST(nullif(regexp_extract(voters, '.*\\(\\s*(\\d+)\\s*\\)', 1), '') AS INTE
 {q.cents('prev_price')} AS prev_price,
 TRY_CAST(nullif(regexp_extract(discount, '(-?\\d+(?:\\.\\d+)?)\\s*%', 1), '') AS DOUBLE) AS discount,
 trim(item_url, ' '), 'grid' AS source_website FROM grid_feed"""
+
+_STAGED_GRID_COLUMNS_SQL = f"""SELECT 'grid' AS source, CAST(strptime(left(feed_file, 8), '%Y%m%d') AS DATE) AS scrape_date,
+coalesce({q.ts('created_at')}, TIMESTAMP '2001-01-01 01:01:01') AS created_at, trim(item_url, ' ') AS item_url,
+{q.cents('price')} AS price, trim(brand, ' ') AS brand, trim(category, ' ') AS category, trim(name, ' ') AS name,
+trim(sku, ' ') AS sku FROM grid_feed"""
+
+GRID_SOURCE_TABLE_SQL = _STAGED_GRID_COLUMNS_SQL
+
+RESTAGED_GRID_SQL = ("SELECT source, scrape_date, created_at, sku, brand, category, name, price, item_url FROM ("
+                     + _STAGED_GRID_COLUMNS_SQL + ")")
+
+STAGE_API_OBSERVATIONS_SQL = f"""SELECT 'api', CAST(strptime(left(feed_file, 8), '%Y%m%d') AS DATE),
+coalesce({q.ts('created_at')}, TIMESTAMP '2001-01-01 01:01:01'), trim(source_id, ' '), trim(sku, ' '),
+trim(category, ' '), trim(name, ' '), trim(brand, ' '), trim(item_size, ' '), {q.units('price')}, trim(item_type, ' '),
+trim(stock_status, ' '), TRY_CAST(CASE WHEN regexp_full_match(trim(no_of_stock, ' '), '\\s*[+-]?[0-9]+\\s*')
+THEN trim(no_of_stock, ' ') END AS INTEGER), trim(category_hierarchy, ' '), trim(item_url, ' '), trim(origin, ' '),
+trim(supplier, ' '), trim(type, ' '), availability_status, availability_max, 'api' FROM api_feed"""
+
+SCAN_STAGED_SQL = f"""SELECT * FROM (
+SELECT source, scrape_date, created_at, item_url, price, brand, category, name FROM ({_STAGED_GRID_COLUMNS_SQL})
+UNION ALL
+SELECT 'api', CAST(strptime(left(feed_file, 8), '%Y%m%d') AS DATE), coalesce({q.ts('created_at')},
+TIMESTAMP '2001-01-01 01:01:01'), trim(item_url, ' '), {q.units('price')}, trim(brand, ' '), trim(category, ' '),
+trim(name, ' ') FROM api_feed)
+WHERE scrape_date = (SELECT max(CAST(strptime(left(feed_file, 8), '%Y%m%d') AS DATE)) FROM grid_feed)"""
