@@ -28,7 +28,7 @@ from shelfmart.operators.joins import anti_join_new_keys
 from shelfmart.operators.quality import check_mart
 from shelfmart.plans import marts
 from shelfmart.shops import SHOPS
-from shelfmart.workspace import new_workspace, read_table
+from shelfmart.workspace import new_workspace, path_exists, read_table
 
 FACT_SCHEMA = T.StructType([
     T.StructField("date_id", T.LongType()),
@@ -69,16 +69,19 @@ class PriceMart:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _read(self, table: str, schema: T.StructType) -> DataFrame:
+        if path_exists(self.spark, self.path(table)):
+            return self.spark.read.schema(schema).parquet(self.path(table))
+        return self.spark.createDataFrame([], schema)
+
     def facts(self) -> DataFrame:
-        return self.spark.read.schema(FACT_SCHEMA).parquet(self.path("price_fact")).select(*FACT_OUT)
+        return self._read("price_fact", FACT_SCHEMA).select(*FACT_OUT)
 
     def brands(self) -> DataFrame:
-        return self.spark.read.schema(BRAND_SCHEMA).parquet(self.path("brand_dim")).select(
-            "source", "brand_hash", "brand")
+        return self._read("brand_dim", BRAND_SCHEMA).select("source", "brand_hash", "brand")
 
     def categories(self) -> DataFrame:
-        return self.spark.read.schema(CATEGORY_SCHEMA).parquet(self.path("category_dim")).select(
-            "source", *CATEGORY_COLS)
+        return self._read("category_dim", CATEGORY_SCHEMA).select("source", *CATEGORY_COLS)
 
     def calendar(self) -> DataFrame:
         return self.spark.read.parquet(self.path("calendar"))
@@ -87,16 +90,20 @@ class PriceMart:
         df.write.mode("append").partitionBy(*partition_by).parquet(self.path(table))
 
     @classmethod
-    def seed(cls, spark: SparkSession, root: str, facts: DataFrame, brands: DataFrame,
-             categories: DataFrame) -> "PriceMart":
-        """Create a mart at ``root`` holding copies of earlier runs' tables."""
+    def seed(cls, spark: SparkSession, root: str, facts: DataFrame | None = None,
+             brands: DataFrame | None = None, categories: DataFrame | None = None) -> "PriceMart":
+        """Create a mart at ``root`` holding copies of earlier runs' tables
+        (only the ones given)."""
         mart = cls(spark, root)
-        _fact_day(facts.select(*FACT_OUT)).repartition("source", "day").write.mode("errorifexists") \
-            .partitionBy("source", "day").parquet(mart.path("price_fact"))
-        brands.select("brand_hash", "brand", "source").write.mode("errorifexists") \
-            .partitionBy("source").parquet(mart.path("brand_dim"))
-        categories.select(*CATEGORY_COLS, "source").write.mode("errorifexists") \
-            .partitionBy("source").parquet(mart.path("category_dim"))
+        if facts is not None:
+            _fact_day(facts.select(*FACT_OUT)).repartition("source", "day").write.mode("errorifexists") \
+                .partitionBy("source", "day").parquet(mart.path("price_fact"))
+        if brands is not None:
+            brands.select("brand_hash", "brand", "source").write.mode("errorifexists") \
+                .partitionBy("source").parquet(mart.path("brand_dim"))
+        if categories is not None:
+            categories.select(*CATEGORY_COLS, "source").write.mode("errorifexists") \
+                .partitionBy("source").parquet(mart.path("category_dim"))
         return mart
 
     def _run_dir(self, run_id: str | None) -> str:
@@ -170,21 +177,21 @@ class PriceMart:
         return {"brands": brands, "categories": categories, "facts": facts, "checks": checks}
 
 
-def seeded_mart(spark: SparkSession, tables_dir: str, label: str) -> PriceMart:
-    """A new mart in a fresh workspace, seeded from the stored tables."""
-    return PriceMart.seed(
-        spark, new_workspace(spark, label),
-        read_table(spark, tables_dir, "price_fact"),
-        read_table(spark, tables_dir, "brand_dim"),
-        read_table(spark, tables_dir, "category_dim"),
-    )
+def seeded_mart(spark: SparkSession, tables_dir: str, label: str,
+                tables: tuple[str, ...] = ("price_fact", "brand_dim", "category_dim")) -> PriceMart:
+    """A new mart in a fresh workspace, seeded from the stored tables named."""
+    def stored(name: str) -> DataFrame | None:
+        return read_table(spark, tables_dir, name) if name in tables else None
+
+    return PriceMart.seed(spark, new_workspace(spark, label), stored("price_fact"), stored("brand_dim"),
+                          stored("category_dim"))
 
 
 # ---------------------------------------------------------------- jobs
 
 def dim_brands_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append each shop's new latest-day brands to the stored dimension."""
-    mart = seeded_mart(spark, tables_dir, "brands")
+    mart = seeded_mart(spark, tables_dir, "brands", ("brand_dim",))
     out = None
     for shop in ("grid", "api"):
         obs = marts.shop_observations(spark, tables_dir, shop)
@@ -195,7 +202,7 @@ def dim_brands_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_categories_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append each shop's new latest-day category paths to the stored dimension."""
-    mart = seeded_mart(spark, tables_dir, "categories")
+    mart = seeded_mart(spark, tables_dir, "categories", ("category_dim",))
     out = None
     for shop in ("grid", "api"):
         obs = marts.shop_observations(spark, tables_dir, shop)

@@ -1,34 +1,37 @@
 """A stored, slowly changing price history merged day by day.
 
-The history keeps each product's observed day prices and the spells
-derived from them, both partitioned by a hash bucket of the URL.  Merging
-a batch of days upserts their day prices and recomputes the spells of the
-touched buckets only, so days can arrive in any order and re-merging a day
-changes nothing.
+The history keeps each product's observed day prices, partitioned by day,
+and the spells derived from them, partitioned by a hash bucket of the URL.
+Merging a batch of days upserts those days' prices (only their partitions
+are rewritten) and recomputes the spells of the URL buckets the batch
+touches, so days can arrive in any order and re-merging a day changes
+nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmart.operators.history import price_spells
-from shelfmart.streaming.feeds import path_exists
+from shelfmart.workspace import path_exists
 
-DAY_SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField("day", T.DateType()),
-                           T.StructField("price", T.DecimalType(18, 2)), T.StructField("bucket", T.IntegerType())])
+DAY_SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField("price", T.DecimalType(18, 2)),
+                           T.StructField("day", T.DateType())])
 SPELL_COLUMNS = ["url", "valid_from", "valid_to", "price", "is_current", "days_observed"]
 
 
 class SpellHistory:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
 
-    def _bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", F.pmod(F.xxhash64("url"), F.lit(self.buckets)).cast("int"))
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("url"), F.lit(self.buckets)).cast("int")
 
     def day_prices(self) -> DataFrame:
         return self.spark.read.schema(DAY_SCHEMA).parquet(f"{self.root}/day_prices")
@@ -38,21 +41,18 @@ class SpellHistory:
 
     def merge(self, days: DataFrame, run: str | None = None) -> None:
         """Upsert ``(url, day, price)`` rows and refresh the touched spells."""
-        import uuid
-
-        run = run or uuid.uuid4().hex[:12]
-        incoming = f"{self.root}/_runs/{run}/incoming"
-        self._bucket(days.select("url", "day", "price")).write.mode("overwrite").parquet(incoming)
-        new = self.spark.read.schema(DAY_SCHEMA).parquet(incoming)
+        run_dir = f"{self.root}/_runs/{run or uuid.uuid4().hex[:12]}"
+        days.select("url", "price", "day").write.mode("overwrite").parquet(f"{run_dir}/incoming")
+        new = self.spark.read.schema(DAY_SCHEMA).parquet(f"{run_dir}/incoming")
         merged = new
         if path_exists(self.spark, f"{self.root}/day_prices"):
-            touched = self.day_prices().join(new.select("bucket").distinct(), "bucket", "left_semi")
-            merged = touched.join(new.select("url", "day"), ["url", "day"], "left_anti").unionByName(new)
-        side = f"{self.root}/_runs/{run}/day_prices"
-        merged.write.mode("overwrite").parquet(side)
-        merged = self.spark.read.schema(DAY_SCHEMA).parquet(side)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket") \
-            .parquet(f"{self.root}/day_prices")
-        spells = price_spells(merged).withColumn("bucket", F.pmod(F.xxhash64("url"), F.lit(self.buckets)).cast("int"))
+            same_days = self.day_prices().join(new.select("day").distinct(), "day", "left_semi")
+            merged = same_days.join(new.select("url", "day"), ["url", "day"], "left_anti").unionByName(new)
+        merged.write.mode("overwrite").parquet(f"{run_dir}/day_prices")
+        self.spark.read.schema(DAY_SCHEMA).parquet(f"{run_dir}/day_prices").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{self.root}/day_prices")
+        touched = new.select(self._bucket().alias("bucket")).distinct()
+        history = self.day_prices().withColumn("bucket", self._bucket()).join(touched, "bucket", "left_semi")
+        spells = price_spells(history.select("url", "day", "price")).withColumn("bucket", self._bucket())
         spells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket") \
             .parquet(f"{self.root}/spells")

@@ -7,7 +7,6 @@ import os
 import re
 
 import duckdb
-from pyspark.sql import functions as F
 
 from shelfmart.operators.fuzzy import best_brand, normalise
 from shelfmart.operators.graph import connected_components
