@@ -350,3 +350,16 @@ WHERE p.links IS NOT NULL"""
 def split_chunks(spark: SparkSession, tables_dir: str, row_count: int = 100_000) -> DataFrame:
     feed = read_table(spark, tables_dir, "grid_feed").select("feed_file", "created_at", "item_url", "price")
     return C.split_chunks(feed, row_count=row_count, key="item_url")
+
+
+def explode_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """API page products, then each product's category list, exploded: one
+    row per (page, product, category level); empty or null lists drop the row."""
+    pages = read_table(spark, tables_dir, "api_pages").select("page_id", "products")
+    products = C.explode_arrays(pages).select(
+        "page_id", F.col("products.id").alias("product_id"), F.col("products.category").alias("category"))
+    return C.explode_arrays(products).select("page_id", "product_id", F.col("category.name").alias("category"))
+
+
+EXPLODE_ARRAYS_SQL = """SELECT page_id, p.id, c.name FROM (
+  SELECT page_id, unnest(products) AS p FROM api_pages) x, LATERAL (SELECT unnest(p.category) AS c)"""

@@ -234,3 +234,15 @@ SELECT 'api', CAST(strptime(left(feed_file, 8), '%Y%m%d') AS DATE), coalesce({q.
 TIMESTAMP '2001-01-01 01:01:01'), trim(item_url, ' '), {q.units('price')}, trim(brand, ' '), trim(category, ' '),
 trim(name, ' ') FROM api_feed)
 WHERE scrape_date = (SELECT max(CAST(strptime(left(feed_file, 8), '%Y%m%d') AS DATE)) FROM grid_feed)"""
+
+STAGE_STOREFRONT_OBSERVATIONS_SQL = f"""SELECT 'store' AS source, CAST(strptime(left(feed_file, 8), '%Y%m%d') AS DATE),
+coalesce({q.ts('created_at')}, TIMESTAMP '2001-01-01 01:01:01'), trim(name, ' '), CAST(NULL AS VARCHAR),
+CAST(NULL AS INTEGER), trim(category, ' '), trim(sku, ' '), CAST(NULL AS VARCHAR), trim(stock_status, ' '),
+TRY_CAST(CASE WHEN regexp_full_match(trim(rating, ' '), '\\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\\s*') THEN trim(rating, ' ') END AS DOUBLE),
+TRY_CAST(CASE WHEN regexp_full_match(trim(votes, ' '), '\\s*[+-]?[0-9]+\\s*') THEN trim(votes, ' ') END AS INTEGER),
+CAST(NULL AS DECIMAL(18,2)), {q.units('price')}, trim(item_url, ' ') FROM store_feed
+UNION ALL
+SELECT 'pharmacy', CAST(strptime(left(feed_file, 8), '%Y%m%d') AS DATE),
+coalesce({q.ts('created_at')}, TIMESTAMP '2001-01-01 01:01:01'), trim(name, ' '), trim(brand, ' '), brand_match_ratio,
+trim(category, ' '), CAST(NULL AS VARCHAR), trim(link, ' '), CAST(NULL AS VARCHAR), CAST(NULL AS DOUBLE),
+CAST(NULL AS INTEGER), {q.cents('prev_price')}, {q.cents('price')}, trim(item_url, ' ') FROM pharmacy_feed"""

@@ -24,6 +24,14 @@ RECOMMENDED_CONF = {
 }
 
 
+def with_recommended_conf(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply the settings the jobs assume: UTC session clock, adaptive
+    execution with skew-join splitting, dynamic partition overwrite."""
+    for k, v in RECOMMENDED_CONF.items():
+        builder = builder.config(k, v)
+    return builder
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide checkpoint folder, setting one only when unset."""
     sc = spark.sparkContext
