@@ -203,9 +203,16 @@ def backfill_fact_history(spark: SparkSession, tables_dir: str, since: str | Non
     return backfill_prices(observations(read_table(spark, tables_dir, "grid_feed"), GRID), since)
 
 
-def calendar(spark: SparkSession, tables_dir: str | None = None) -> DataFrame:
-    """The calendar dimension over the default span."""
-    return dim_dates(date_spine(spark))
+def calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar dimension: the default span, widened when the stored
+    price fact holds days outside it, so every fact day has its parent."""
+    days = read_table(spark, tables_dir, "price_fact").select(
+        F.date_from_unix_date(F.floor(F.col("date_id") / 86400).cast("int")).alias("d"))
+    span = days.agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
+    start, end = dt.date(2020, 1, 1), dt.date(2024, 12, 1)
+    if span.lo is not None:
+        start, end = min(start, span.lo), max(end, span.hi + dt.timedelta(days=1))
+    return dim_dates(date_spine(spark, start.isoformat(), end.isoformat()))
 
 
 # ---------------------------------------------------------------- reference SQL
