@@ -141,12 +141,16 @@ class PriceMart:
         """Append facts whose key is not stored for the shop; return them.
 
         A stored key blocks its candidate whatever its stored price, so the
-        first stored price wins.  Only the shop's partitions are read for
-        the anti-join.
+        first stored price wins.  Only the shop's partitions of the
+        candidates' days are read for the anti-join.
         """
-        cand = facts.withColumn("source", F.lit(shop))
-        stored = self.facts().where(F.col("source") == shop)
-        new = anti_join_new_keys(cand, stored, ["source", "dateid_url_hash"])
+        cand = _fact_day(facts.withColumn("source", F.lit(shop)))
+        # a key embeds its day, so only the stored partitions of the
+        # candidates' days can hold it: the semi-join lets Spark prune the
+        # rest of the history (dynamic partition pruning)
+        stored = self._read("price_fact", FACT_SCHEMA).where(F.col("source") == shop)
+        stored = stored.join(cand.select("day").distinct(), "day", "left_semi")
+        new = anti_join_new_keys(cand, stored, ["source", "dateid_url_hash"]).drop("day")
         staged = f"{self._run_dir(run_id)}/price_fact_{shop}"
         _fact_day(new.select(*FACT_OUT)).write.mode("overwrite").parquet(staged)
         added = self.spark.read.schema(FACT_SCHEMA).parquet(staged)
