@@ -26,7 +26,7 @@ from shelfmart.operators.columns import (
 )
 from shelfmart.shops import SHOPS
 from shelfmart.sources import jdbc
-from shelfmart.sources.feeds import file_date
+from shelfmart.sources.feeds import file_date, read_json_feed
 from shelfmart.sources.parquet import read_staged, write_staged
 from shelfmart.workspace import new_workspace, read_table
 
@@ -121,6 +121,18 @@ def restage_day(feed: DataFrame, shop: str, root: str, scrape_date: dt.date | st
     write_staged(stage_feed(day_files, shop).where(F.col("scrape_date") == d), root)
 
 
+def restage_day_from_files(spark: SparkSession, landing: str, shop: str, root: str, scrape_date: dt.date | str,
+                           multi_line: bool = True) -> DataFrame:
+    """Re-stage one scrape date straight from its feed files: only the files
+    named ``<yyyyMMdd>-*.json`` for that date are listed and read.  Returns
+    the quarantined records of those files."""
+    day = dt.date.fromisoformat(str(scrape_date))
+    records, quarantine = read_json_feed(spark, f"{landing.rstrip('/')}/{day:%Y%m%d}-*.json",
+                                         SHOPS[shop].feed_schema, multi_line=multi_line)
+    restage_day(records.withColumnRenamed("file_name", "feed_file"), shop, root, day)
+    return quarantine
+
+
 # ---------------------------------------------------------------- jobs
 
 def _stage_job(spark: SparkSession, tables_dir: str, shop: str) -> DataFrame:

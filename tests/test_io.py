@@ -118,3 +118,19 @@ def test_jdbc_load_modes(spark):
     assert sliced.rdd.getNumPartitions() > 1 and sliced.count() == 3
     with pytest.raises(ValueError):
         jdbc.write_table(b, url, "t", mode="upsert")
+
+
+def test_restage_from_the_days_files_only(spark, tmp_path):
+    from shelfmart.plans.staging import restage_day_from_files
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # made-up feed files of two days; the second day's file is damaged
+    (landing / "20240101-000.json").write_text('[{"created_at": "2024-01-01 01:00:00", "sku": " A ", "price": "KSh 1,000"}]')
+    (landing / "20240102-000.json").write_text('[{"sku": "B"}, 7]')
+    root = new_workspace(spark, "test-restage-files")
+    restage_day_from_files(spark, str(landing), "grid", root, "2024-01-01")
+    bad = restage_day_from_files(spark, str(landing), "grid", root, "2024-01-02")
+    staged = read_staged(spark, root, STAGED_SCHEMAS["grid"], ["grid"]).collect()
+    assert sorted((str(r.scrape_date), r.sku) for r in staged) == [("2024-01-01", "A"), ("2024-01-02", "B")]
+    assert [r.raw for r in bad.collect()] == ["7"]
