@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmart import sql_fragments as _q
+from shelfmart.operators.filters import filter_latest_day
 from shelfmart.operators.joins import anti_join_new_keys
 from shelfmart.operators.quality import check_mart
 from shelfmart.plans import marts
@@ -157,6 +158,16 @@ class PriceMart:
         self._append(added.repartition("day"), "price_fact", ["source", "day"])
         return added.select(*FACT_OUT)
 
+    def latest_slice(self, shop: str, obs: DataFrame, run_id: str | None = None) -> DataFrame:
+        """The shop's newest-day observations, written once to the run folder.
+
+        Brands, categories and facts all start from this one day; reading
+        the (small) slice three times replaces three scans of the whole feed.
+        """
+        path = f"{self._run_dir(run_id)}/latest_{shop}"
+        filter_latest_day(obs, "created_at").write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def check(self, shop: str) -> DataFrame:
         """The seventeen integrity checks of the shop's mart."""
         return check_mart(
@@ -172,7 +183,7 @@ class PriceMart:
         new categories, new facts, checks.  Every step is idempotent, so a
         run that stopped anywhere is simply started again."""
         run_id = run_id or uuid.uuid4().hex[:12]
-        obs = marts.observations(feed, SHOPS[shop])
+        obs = self.latest_slice(shop, marts.observations(feed, SHOPS[shop]), run_id)
         self.rebuild_calendar()
         brands = self.append_brands(shop, obs, run_id)
         categories = self.append_categories(shop, obs, run_id)
@@ -220,7 +231,7 @@ def fact_prices_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     mart = seeded_mart(spark, tables_dir, "facts")
     out = None
     for shop in ("grid", "api"):
-        obs = marts.shop_observations(spark, tables_dir, shop)
+        obs = mart.latest_slice(shop, marts.shop_observations(spark, tables_dir, shop))
         mart.append_brands(shop, obs)
         mart.append_categories(shop, obs)
         added = mart.append_facts(shop, marts.fact_prices(marts.stage_prices(obs)))
