@@ -180,15 +180,18 @@ class PriceMart:
 
     def refresh(self, shop: str, feed: DataFrame, run_id: str | None = None) -> dict[str, DataFrame]:
         """The daily model run for one shop, in order: calendar, new brands,
-        new categories, new facts, checks.  Every step is idempotent, so a
-        run that stopped anywhere is simply started again."""
+        new categories, new facts, then the seventeen checks, whose report is
+        written to the run folder.  Every step is idempotent, so a run that
+        stopped anywhere is simply started again."""
         run_id = run_id or uuid.uuid4().hex[:12]
         obs = self.latest_slice(shop, marts.observations(feed, SHOPS[shop]), run_id)
         self.rebuild_calendar()
         brands = self.append_brands(shop, obs, run_id)
         categories = self.append_categories(shop, obs, run_id)
         facts = self.append_facts(shop, marts.fact_prices(marts.stage_prices(obs)), run_id)
-        checks = self.check(shop)
+        report = f"{self._run_dir(run_id)}/checks_{shop}"
+        self.check(shop).write.mode("overwrite").parquet(report)
+        checks = self.spark.read.parquet(report)
         return {"brands": brands, "categories": categories, "facts": facts, "checks": checks}
 
 

@@ -55,6 +55,15 @@ def read_json_feed(spark: SparkSession, paths: str | Sequence[str], schema: T.St
     return records, quarantine
 
 
+def scan_feed_files(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, quarantine_path: str,
+                    multi_line: bool = True) -> DataFrame:
+    """Read feed files, write the malformed records with their file names to
+    ``quarantine_path`` (appending), and return the well-formed records."""
+    records, quarantine = read_json_feed(spark, paths, schema, multi_line)
+    quarantine.write.mode("append").parquet(quarantine_path)
+    return records
+
+
 def group_by_file_date(feeds: DataFrame, name_col: str = "feed_file") -> DataFrame:
     """Per ``(source, file_date)``: distinct files and records."""
     return feeds.groupBy("source", file_date(name_col).alias("file_date")).agg(
