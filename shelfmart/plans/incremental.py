@@ -97,7 +97,7 @@ class PriceMart:
         (only the ones given)."""
         mart = cls(spark, root)
         if facts is not None:
-            _fact_day(facts.select(*FACT_OUT)).repartition("source", "day").write.mode("errorifexists") \
+            _fact_day(facts.select(*FACT_OUT)).hint("rebalance", "source", "day").write.mode("errorifexists") \
                 .partitionBy("source", "day").parquet(mart.path("price_fact"))
         if brands is not None:
             brands.select("brand_hash", "brand", "source").write.mode("errorifexists") \
@@ -155,7 +155,7 @@ class PriceMart:
         staged = f"{self._run_dir(run_id)}/price_fact_{shop}"
         _fact_day(new.select(*FACT_OUT)).write.mode("overwrite").parquet(staged)
         added = self.spark.read.schema(FACT_SCHEMA).parquet(staged)
-        self._append(added.repartition("day"), "price_fact", ["source", "day"])
+        self._append(added.hint("rebalance", "day"), "price_fact", ["source", "day"])
         return added.select(*FACT_OUT)
 
     def latest_slice(self, shop: str, obs: DataFrame, run_id: str | None = None) -> DataFrame:

@@ -49,10 +49,12 @@ class SpellHistory:
             same_days = self.day_prices().join(new.select("day").distinct(), "day", "left_semi")
             merged = same_days.join(new.select("url", "day"), ["url", "day"], "left_anti").unionByName(new)
         merged.write.mode("overwrite").parquet(f"{run_dir}/day_prices")
-        self.spark.read.schema(DAY_SCHEMA).parquet(f"{run_dir}/day_prices").write.mode("overwrite") \
+        self.spark.read.schema(DAY_SCHEMA).parquet(f"{run_dir}/day_prices").hint("rebalance", "day") \
+            .write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{self.root}/day_prices")
         touched = new.select(self._bucket().alias("bucket")).distinct()
         history = self.day_prices().withColumn("bucket", self._bucket()).join(touched, "bucket", "left_semi")
         spells = price_spells(history.select("url", "day", "price")).withColumn("bucket", self._bucket())
-        spells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket") \
+        spells.hint("rebalance", "bucket").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("bucket") \
             .parquet(f"{self.root}/spells")
