@@ -48,4 +48,5 @@ def parse_price(c: Column | str, rule: str = "cents") -> Column:
 
 
 def parse_shop_price(c: Column | str, shop: str) -> Column:
+    """Parse price text by the shop's rule."""
     return parse_price(c, SHOP_PRICE_RULES[shop])

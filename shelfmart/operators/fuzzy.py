@@ -29,6 +29,7 @@ _TOKEN = re.compile(r"[a-z0-9]+")
 
 
 def normalise(text: str | None) -> str:
+    """Lower-case ASCII letters and digits as space-separated tokens."""
     return " ".join(_TOKEN.findall((text or "").lower()))
 
 
@@ -38,6 +39,7 @@ def normalised(c: str) -> F.Column:
 
 
 def edit_distance(a: str, b: str, bound: int | None = None) -> int:
+    """Levenshtein distance; stops early once every path exceeds ``bound``."""
     if a == b:
         return 0
     if len(a) < len(b):

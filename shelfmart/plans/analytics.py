@@ -28,6 +28,7 @@ def _grid_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day a grid product's price differs from its previous observed day."""
     return history.price_changes(_grid_days(spark, tables_dir))
 
 
@@ -71,6 +72,7 @@ SELECT url, valid_from, CAST(lead(valid_from) OVER (PARTITION BY url ORDER BY va
 
 
 def discount_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claimed discount badges against the discount implied by old and new price."""
     return history.discount_check(_grid_days(spark, tables_dir))
 
 
@@ -83,6 +85,7 @@ SELECT url, day, price, pp, claimed, implied, abs(claimed - implied) <= 1 FROM i
 
 
 def category_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily products, mean, lowest and highest price per top-level category."""
     return history.category_index(_grid_days(spark, tables_dir))
 
 
@@ -92,6 +95,7 @@ SELECT day, trim(split_part(category, '/', 1)) AS top, count(*) AS n_products, a
 
 
 def product_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last day, days seen and longest absence per grid product."""
     feed = read_table(spark, tables_dir, "grid_feed")
     rows = feed.select(F.to_date(parse_timestamp("created_at")).alias("day"), url_key("item_url").alias("url")).where(
         "day IS NOT NULL AND url IS NOT NULL")
@@ -106,6 +110,7 @@ FROM g GROUP BY url"""
 
 
 def stock_out_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of observed days an API product was out of stock."""
     feed = read_table(spark, tables_dir, "api_feed")
     rows = feed.select(parse_timestamp("created_at").alias("created_at"), "source_id", "stock_status").where(
         "created_at IS NOT NULL AND source_id IS NOT NULL").withColumn("day", F.to_date("created_at"))
@@ -134,6 +139,7 @@ def _latest_rows(spark: SparkSession, tables_dir: str, shop: str) -> DataFrame:
 
 
 def cross_shop_brand_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products listed and mean price per brand and shop on each shop's newest day."""
     out = None
     for shop in FOUR_SHOPS:
         part = _latest_rows(spark, tables_dir, shop).select(
@@ -182,6 +188,7 @@ APPROX_DAILY_DISTINCT_PRODUCTS_SQL = " UNION ALL ".join(
 
 
 def approx_category_price_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Median and 90th-percentile price per top-level category on the newest day."""
     rows = _latest_rows_with_category(spark, tables_dir)
     top = F.trim(F.split_part(F.col("category"), F.lit("/"), F.lit(1)))
     qs = F.percentile_approx("price", [0.5, 0.9], accuracy)
@@ -256,6 +263,7 @@ def brand_model_holdout_accuracy(spark: SparkSession, tables_dir: str) -> float:
 
 
 def fuzzy_match_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pharmacy product name's closest dictionary brand with a 0-100 score."""
     names = read_table(spark, tables_dir, "pharmacy_feed")
     brands = read_table(spark, tables_dir, "brand_listings")
     return match_names(names, "name", brands, "brand_name")
@@ -283,6 +291,7 @@ SELECT CAST(k.month AS DATE), CAST(rank AS INTEGER), url, rows, rows / mr FROM k
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows exported in a later day's files than their scrape day, per shop."""
     out = None
     for shop in FOUR_SHOPS:
         feed = read_table(spark, tables_dir, FEED_TABLES[shop])

@@ -17,6 +17,7 @@ from shelfmart.workspace import read_table
 
 
 def join_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored facts joined to their brand and category members."""
     fact = read_table(spark, tables_dir, "price_fact")
     out = join_dims(fact, read_table(spark, tables_dir, "brand_dim"),
                     read_table(spark, tables_dir, "category_dim"))
@@ -60,6 +61,7 @@ WHERE c.dateid_url_hash NOT IN (SELECT dateid_url_hash FROM price_fact
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored facts with no brand key."""
     return null_rows(read_table(spark, tables_dir, "price_fact"), "brand_hash")
 
 
@@ -67,6 +69,7 @@ CHECK_NOT_NULL_SQL = "SELECT * FROM price_fact WHERE brand_hash IS NULL"
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact keys stored more than once per shop."""
     return repeated_values(read_table(spark, tables_dir, "price_fact"), "dateid_url_hash", by=["source"])
 
 
@@ -75,6 +78,7 @@ WHERE dateid_url_hash IS NOT NULL GROUP BY source, dateid_url_hash HAVING count(
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored facts whose brand key has no brand member."""
     return orphan_rows(read_table(spark, tables_dir, "price_fact"), "brand_hash",
                        read_table(spark, tables_dir, "brand_dim"), "brand_hash", by=["source"])
 

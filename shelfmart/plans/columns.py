@@ -33,6 +33,7 @@ def _feeds(spark: SparkSession, tables_dir: str, cols: list[str]) -> DataFrame:
 
 
 def map_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid rows projected and renamed by a mapping (absent sources give '')."""
     mapping = {"url": "item_url", "title": "name", "cost": "price", "colour": "colour"}
     return C.map_columns(read_table(spark, tables_dir, "grid_feed"), mapping)
 
@@ -41,6 +42,7 @@ MAP_COLUMNS_SQL = "SELECT item_url AS url, name AS title, price AS cost, '' AS c
 
 
 def affix_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid rows with the raw price columns renamed ``*_raw``."""
     return C.affix_columns(read_table(spark, tables_dir, "grid_feed"), "_raw", ["price", "prev_price"])
 
 
@@ -64,6 +66,7 @@ FROM (SELECT page_id, unnest(products) AS p FROM api_pages)"""
 
 
 def trim_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid rows with the text columns of staging trimmed of outer spaces."""
     return C.trim_columns(read_table(spark, tables_dir, "grid_feed"),
                           ["brand", "category", "item_url", "name", "sku"])
 
@@ -73,6 +76,7 @@ trim(name, ' '), price, rating, voters, prev_price, discount, trim(item_url, ' '
 
 
 def cast_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Storefront rows with counts, ratings and times cast by group."""
     groups = {"int": ["votes", "sku"], "double": ["rating"], "timestamp": ["created_at"],
               "date": ["feed_day"], "bogus": ["name"]}
     return C.cast_columns(read_table(spark, tables_dir, "store_feed"), groups)
@@ -88,6 +92,7 @@ price, item_url FROM store_feed"""
 
 
 def expand_epoch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored facts with the epoch day key shown as UTC date-time text and a date."""
     return C.expand_epoch(read_table(spark, tables_dir, "price_fact"), "date_id")
 
 
@@ -97,6 +102,7 @@ FROM price_fact"""
 
 
 def impute_from_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """API rows with a product code filled from barcode, then shop id."""
     feed = read_table(spark, tables_dir, "api_feed")
     out = C.impute_from_columns(feed, {"product_code": ["sku", "source_id", "missing_col"]})
     return out.select("feed_file", "source_id", "sku", "product_code")
@@ -106,6 +112,7 @@ IMPUTE_FROM_COLUMNS_SQL = "SELECT feed_file, source_id, sku, coalesce(sku, sourc
 
 
 def impute_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid rows with scrape times parsed; bad or missing ones get the fixed default."""
     feed = read_table(spark, tables_dir, "grid_feed").select("feed_file", "created_at", "item_url", "price")
     return C.impute_timestamp(feed, "created_at")
 
@@ -115,10 +122,12 @@ item_url, price FROM grid_feed"""
 
 
 def add_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid rows with the run's timestamp and each row's source file path."""
     return C.add_lineage(spark.read.parquet(table_path(tables_dir, "grid_feed")))
 
 
 def tag_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid rows tagged with the shop name."""
     return C.tag_source(read_table(spark, tables_dir, "grid_feed"), "grid")
 
 
@@ -126,6 +135,7 @@ TAG_SOURCE_SQL = "SELECT *, 'grid' AS source_website, 'grid' AS source FROM grid
 
 
 def resolve_date_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill requests' start and end phrases resolved to dates."""
     req = read_table(spark, tables_dir, "backfill_requests")
     kinds = req.select("request_id", "as_of", F.explode(F.array(
         F.struct(F.lit("start").alias("kind"), F.col("start_phrase").alias("phrase")),
@@ -153,6 +163,7 @@ UNION ALL SELECT request_id, 'end', end_phrase, {_PHRASE_SQL.format(p='end_phras
 
 
 def expand_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per day of each backfill request's resolved range, ends included."""
     req = read_table(spark, tables_dir, "backfill_requests")
     start = resolve_date_phrase("start_phrase", "as_of")
     end = resolve_date_phrase("end_phrase", "as_of")
@@ -168,6 +179,7 @@ WHERE s <= e"""
 
 
 def surrogate_key(spark: SparkSession, tables_dir: str, grain: str = "day") -> DataFrame:
+    """Distinct fact keys of the grid feed at day (or second) grain."""
     feed = read_table(spark, tables_dir, "grid_feed")
     ts = parse_timestamp("created_at")
     date_id = day_epoch(F.to_date(ts)) if grain == "day" else second_epoch(ts)
@@ -184,6 +196,7 @@ FROM grid_feed WHERE {q.ts('created_at')} IS NOT NULL"""
 
 
 def hash_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid rows with an MD5 over SKU, URL and scrape time."""
     feed = read_table(spark, tables_dir, "grid_feed").select("feed_file", "sku", "item_url", "created_at")
     return C.hash_columns(feed, {"row_hash": ["sku", "item_url", "created_at"]})
 
@@ -193,6 +206,7 @@ md5(coalesce(sku, '') || coalesce(item_url, '') || coalesce(created_at, '')) FRO
 
 
 def natural_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct URL, brand and category triples with their mart keys."""
     feed = read_table(spark, tables_dir, "grid_feed").select("item_url", "brand", "category").distinct()
     return feed.select("item_url", "brand", "category", F.md5(url_key("item_url")).alias("url_hash"),
                        member_hash("brand").alias("brand_hash"), member_hash("category").alias("category_hash"))
@@ -203,6 +217,7 @@ md5(trim(category)) FROM (SELECT DISTINCT item_url, brand, category FROM grid_fe
 
 
 def split_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct API category paths split into five levels."""
     paths = read_table(spark, tables_dir, "api_feed").select("category_hierarchy").distinct()
     return C.split_hierarchy(paths, "category_hierarchy")
 
@@ -214,6 +229,7 @@ split_part(category_hierarchy, '/', 5) FROM (SELECT DISTINCT category_hierarchy
 
 
 def parse_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct price text of the four shops with its parsed amount."""
     texts = _feeds(spark, tables_dir, ["price"]).where("price IS NOT NULL").distinct()
     rule = F.col("source")
     parsed = F.when(rule.isin([s for s, r in SHOP_PRICE_RULES.items() if r == "units"]),
@@ -229,6 +245,7 @@ WHERE price IS NOT NULL"""
 
 
 def clean_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct raw product URL with its normalised form."""
     urls = _feeds(spark, tables_dir, ["item_url"]).select(F.col("item_url").alias("raw_url"))
     return urls.where("raw_url IS NOT NULL").distinct().select("raw_url", normalise_url("raw_url").alias("url"))
 
@@ -239,6 +256,7 @@ UNION SELECT item_url FROM store_feed UNION SELECT item_url FROM pharmacy_feed)
 
 
 def absolute_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct pharmacy product links made absolute."""
     links = read_table(spark, tables_dir, "pharmacy_feed").select("link").where("link IS NOT NULL").distinct()
     return links.select("link", absolute_url("link", PHARMACY.base_url).alias("url"))
 
@@ -250,6 +268,7 @@ FROM (SELECT DISTINCT link FROM pharmacy_feed WHERE link IS NOT NULL)"""
 
 
 def category_from_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct storefront URLs with the collection they belong to."""
     urls = read_table(spark, tables_dir, "store_feed").select("item_url").where("item_url IS NOT NULL").distinct()
     return urls.select("item_url", url_category("item_url").alias("category"))
 
@@ -260,6 +279,7 @@ FROM (SELECT DISTINCT item_url FROM store_feed WHERE item_url IS NOT NULL)"""
 
 
 def date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid scrape times with zero-padded year, month and day folders."""
     feed = read_table(spark, tables_dir, "grid_feed").select(
         "feed_file", parse_timestamp("created_at").alias("created_at"))
     return C.date_parts(feed, "created_at")
@@ -270,6 +290,7 @@ FROM (SELECT feed_file, {q.ts('created_at')} AS t FROM grid_feed)"""
 
 
 def filter_required(spark: SparkSession, tables_dir: str, for_facts: bool = True) -> DataFrame:
+    """Grid rows that can become facts (URL and, for facts, a price)."""
     return required_rows(read_table(spark, tables_dir, "grid_feed"), for_facts=for_facts)
 
 
@@ -277,6 +298,7 @@ FILTER_REQUIRED_SQL = "SELECT * FROM grid_feed WHERE item_url IS NOT NULL AND pr
 
 
 def filter_latest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid and API rows of each shop's newest scraped day."""
     rows = None
     for shop in ("grid", "api"):
         feed = read_table(spark, tables_dir, FEED_TABLES[shop]).select(
@@ -299,6 +321,7 @@ LATEST_FIRST_BY_TEXT = [("created_at", True, True), ("price", True, True), ("bra
 
 
 def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One newest row per grid product and day, ties broken deterministically."""
     feed = read_table(spark, tables_dir, "grid_feed")
     rows = feed.select(
         parse_timestamp("created_at").alias("created_at"), url_key("item_url").alias("url"),
@@ -317,6 +340,7 @@ SELECT day, url, created_at, price, brand, category FROM k WHERE rn = 1"""
 
 
 def dedupe_by_max_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid rows tied at their (SKU, URL) group's newest time, exact repeats removed."""
     feed = read_table(spark, tables_dir, "grid_feed").withColumn("created_at", parse_timestamp("created_at"))
     return keep_newest_ties(feed, ["sku", "item_url"], "created_at")
 
@@ -329,6 +353,7 @@ discount, item_url FROM m WHERE created_at = mx"""
 
 
 def nested_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """API pages with products and pagination serialised to JSON text."""
     return C.nested_to_json(read_table(spark, tables_dir, "api_pages"))
 
 
@@ -348,6 +373,7 @@ WHERE p.links IS NOT NULL"""
 
 
 def split_chunks(spark: SparkSession, tables_dir: str, row_count: int = 100_000) -> DataFrame:
+    """Grid rows with a repeatable chunk number from their URL."""
     feed = read_table(spark, tables_dir, "grid_feed").select("feed_file", "created_at", "item_url", "price")
     return C.split_chunks(feed, row_count=row_count, key="item_url")
 

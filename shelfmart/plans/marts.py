@@ -171,6 +171,7 @@ def dim_dates(spine: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def shop_observations(spark: SparkSession, tables_dir: str, shop: str) -> DataFrame:
+    """A shop's feed table as mart observations."""
     spec = SHOPS[shop]
     return observations(read_table(spark, tables_dir, f"{shop}_feed"), spec)
 
@@ -191,10 +192,12 @@ def stage_grid_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grid_distinct_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brands seen on the grid shop's newest day, with their keys."""
     return distinct_brands(observations(read_table(spark, tables_dir, "grid_feed"), GRID))
 
 
 def grid_distinct_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category paths seen on the grid shop's newest day, with keys and levels."""
     return distinct_categories(observations(read_table(spark, tables_dir, "grid_feed"), GRID))
 
 

@@ -22,12 +22,15 @@ UNITS = (
 
 
 def ts(c: str) -> str:
+    """SQL parsing a feed timestamp text column."""
     return TS.format(c=c)
 
 
 def cents(c: str) -> str:
+    """SQL reading a price to two decimals."""
     return CENTS.format(c=c)
 
 
 def units(c: str) -> str:
+    """SQL reading a price's integer part."""
     return UNITS.format(c=c)

@@ -57,6 +57,7 @@ def new_workspace(spark: SparkSession, label: str) -> str:
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where input table ``name`` lives under ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
