@@ -1,6 +1,7 @@
 """The insert-only mart on Parquet: dimensions and facts appended by key.
 
-Layout under a mart root:
+A mart may sit on top of earlier runs' tables, read in place as a
+read-only base; its own appends go under its root.  Layout under the root:
 
 * ``brand_dim``    - ``brand_hash, brand``, partitioned by ``source``
 * ``category_dim`` - ``category_hash, category, category_1..5``, by ``source``
@@ -60,20 +61,37 @@ def _fact_day(df: DataFrame) -> DataFrame:
 
 
 class PriceMart:
-    """An insert-only price mart stored as partitioned Parquet under ``root``."""
+    """An insert-only price mart stored as partitioned Parquet under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``base`` optionally names earlier runs' tables (``price_fact``,
+    ``brand_dim``, ``category_dim``) that the mart reads in place, read-only,
+    beneath its own appended rows; nothing is copied.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = dict(base or {})
 
     # -------------------------------------------------------------- storage
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def _read(self, table: str, schema: T.StructType) -> DataFrame:
+        parts = []
+        if table in self.base:
+            base = self.base[table]
+            if table == "price_fact":
+                base = _fact_day(base)
+            parts.append(base.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
         if path_exists(self.spark, self.path(table)):
-            return self.spark.read.schema(schema).parquet(self.path(table))
-        return self.spark.createDataFrame([], schema)
+            parts.append(self.spark.read.schema(schema).parquet(self.path(table)))
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def facts(self) -> DataFrame:
         return self._read("price_fact", FACT_SCHEMA).select(*FACT_OUT)
@@ -197,12 +215,9 @@ class PriceMart:
 
 def seeded_mart(spark: SparkSession, tables_dir: str, label: str,
                 tables: tuple[str, ...] = ("price_fact", "brand_dim", "category_dim")) -> PriceMart:
-    """A new mart in a fresh workspace, seeded from the stored tables named."""
-    def stored(name: str) -> DataFrame | None:
-        return read_table(spark, tables_dir, name) if name in tables else None
-
-    return PriceMart.seed(spark, new_workspace(spark, label), stored("price_fact"), stored("brand_dim"),
-                          stored("category_dim"))
+    """A new mart in a fresh workspace over the stored tables named, which
+    it reads in place as its read-only base."""
+    return PriceMart(spark, new_workspace(spark, label), {name: read_table(spark, tables_dir, name) for name in tables})
 
 
 # ---------------------------------------------------------------- jobs
