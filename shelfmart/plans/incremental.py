@@ -278,7 +278,7 @@ def check_stored_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (for tests)
 
 _MEMBERS_SQL = """
 SELECT '{shop}' AS source, trim({col}) AS member FROM (

@@ -218,7 +218,7 @@ def calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dim_dates(date_spine(spark, start.isoformat(), end.isoformat()))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (for tests)
 
 _LATEST_FACT_SQL = """
 WITH obs AS (

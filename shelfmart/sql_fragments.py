@@ -1,4 +1,4 @@
-"""DuckDB SQL pieces used by the reference SQL that tests compare jobs with.
+"""DuckDB SQL pieces for the SQL statements of job results that tests compare jobs with.
 
 They state, in plain SQL over the input tables, what a job returns.
 """
