@@ -54,8 +54,10 @@ def resolve_date_phrase(phrase: Column | str, as_of: Column | str) -> Column:
     p, base = as_col(phrase), as_col(as_of)
     n = F.regexp_extract(p, PHRASE_PATTERN, 1).try_cast("int")
     unit = F.regexp_extract(p, PHRASE_PATTERN, 2)
+    # steps further back than year 1 give null instead of an overflow
+    n = F.when(n <= F.lit(3_000_000), n)
     months = F.try_multiply(n, F.lit(12))
-    return (
+    resolved = (
         F.when(p == "today", base)
         .when(p == "yesterday", F.date_sub(base, 1))
         .when(n.isNull(), None)
@@ -64,3 +66,4 @@ def resolve_date_phrase(phrase: Column | str, as_of: Column | str) -> Column:
         .when(unit.startswith("month"), F.add_months(base, -n))
         .when(unit.startswith("year"), F.add_months(base, -months))
     )
+    return F.when(F.year(resolved) >= 1, resolved)

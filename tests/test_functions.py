@@ -92,7 +92,8 @@ def test_dates(spark):
          ("2024-3-5 7:8:9", "x_days_ago", dt.date(2024, 3, 31)),
          ("N/A", "2_weeks_ago", dt.date(2024, 3, 31)),
          (None, " Today ", dt.date(2024, 3, 31)),
-         ("2024-02-29 23:59:59", "1_year_ago", dt.date(2024, 2, 29))],
+         ("2024-02-29 23:59:59", "1_year_ago", dt.date(2024, 2, 29)),
+         (None, "99999999_years_ago", dt.date(2024, 2, 29))],
         "t string, p string, a date")
     rows = df.select(parse_timestamp("t").alias("ts"), resolve_date_phrase("p", "a").alias("d"),
                      day_epoch(F.to_date(parse_timestamp("t"))).alias("de"),
@@ -104,3 +105,4 @@ def test_dates(spark):
     assert rows[2].ts is None and rows[2].d == dt.date(2024, 3, 17)
     assert rows[3].ts is None and rows[3].d is None
     assert rows[4].d == dt.date(2023, 2, 28)
+    assert rows[5].d is None
