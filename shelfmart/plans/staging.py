@@ -26,7 +26,7 @@ from shelfmart.operators.columns import (
 )
 from shelfmart.shops import SHOPS
 from shelfmart.sources import jdbc
-from shelfmart.sources.feeds import file_date, read_json_feed
+from shelfmart.sources.feeds import file_date, read_json_feed, scan_feed_files
 from shelfmart.sources.parquet import read_staged, write_staged
 from shelfmart.workspace import new_workspace, read_table
 
@@ -121,6 +121,17 @@ def restage_day(feed: DataFrame, shop: str, root: str, scrape_date: dt.date | st
     write_staged(stage_feed(day_files, shop).where(F.col("scrape_date") == d), root)
 
 
+def stage_feed_files(spark: SparkSession, landing: str, shop: str, root: str, quarantine_path: str,
+                     multi_line: bool = True) -> None:
+    """Stage every feed file in ``landing`` (``<yyyyMMdd>-<batch>.json``):
+    records read with the shop's declared schema, malformed ones written to
+    ``quarantine_path``, scrape dates taken from the file names, and only
+    the dates present replaced in ``root``."""
+    records = scan_feed_files(spark, f"{landing.rstrip('/')}/*.json", SHOPS[shop].feed_schema, quarantine_path,
+                              multi_line=multi_line)
+    stage_to(records.withColumnRenamed("file_name", "feed_file"), shop, root)
+
+
 def restage_day_from_files(spark: SparkSession, landing: str, shop: str, root: str, scrape_date: dt.date | str,
                            multi_line: bool = True) -> DataFrame:
     """Re-stage one scrape date straight from its feed files: only the files

@@ -134,3 +134,23 @@ def test_restage_from_the_days_files_only(spark, tmp_path):
     staged = read_staged(spark, root, STAGED_SCHEMAS["grid"], ["grid"]).collect()
     assert sorted((str(r.scrape_date), r.sku) for r in staged) == [("2024-01-01", "A"), ("2024-01-02", "B")]
     assert [r.raw for r in bad.collect()] == ["7"]
+
+
+def test_stage_from_feed_files(spark, tmp_path):
+    from shelfmart.plans.staging import stage_feed_files
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # made-up feed files, one with a bad record
+    (landing / "20240105-000.json").write_text(
+        '[{"created_at": "2024-01-05 01:00:00", "sku": "A", "price": "KSh 1,299", "rating": "4.5 out of 5",'
+        ' "voters": "4.5 out of 5(12)", "discount": "13%"}, "oops"]')
+    (landing / "20240106-000.json").write_text('[{"created_at": "junk", "sku": "B", "item_url": " u "}]')
+    root = new_workspace(spark, "test-stage-files")
+    quarantine = str(tmp_path / "quarantine")
+    stage_feed_files(spark, str(landing), "grid", root, quarantine)
+    rows = sorted(read_staged(spark, root, STAGED_SCHEMAS["grid"], ["grid"]).collect(), key=lambda r: r.sku)
+    a, b = rows
+    assert (str(a.scrape_date), float(a.price), a.rating, a.voters, a.discount) == ("2024-01-05", 1299.0, 4.5, 12, 13.0)
+    assert str(b.created_at) == "2001-01-01 01:01:01" and b.item_url == "u"
+    assert [(r.file_name, r.raw) for r in spark.read.parquet(quarantine).collect()] == [("20240105-000.json", "oops")]
