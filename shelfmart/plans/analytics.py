@@ -51,14 +51,20 @@ SELECT url, day, price, prev_day, prev_price, CAST(100 * (price - prev_price) /
 FROM l WHERE prev_day IS NOT NULL AND price <> prev_price"""
 
 
-def price_history_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Spells of constant price per product, merged into a stored history
-    in two batches of days (newer days first), which must equal one pass."""
+def price_history_spells(spark: SparkSession, tables_dir: str, daily_tail: int = 3) -> DataFrame:
+    """Spells of constant price per product, kept as a stored history that
+    is merged by upsert: the older days as one backfill, then each of the
+    newest ``daily_tail`` days on its own and newest first (out of order),
+    then the newest day again (a rerun, which changes nothing).  The result
+    equals one pass over all days."""
     days = _grid_days(spark, tables_dir).select("url", "day", "price")
     hist = SpellHistory(spark, new_workspace(spark, "spells"))
-    cut = days.select(F.percentile_approx(F.unix_date("day"), 0.5)).first()[0]
-    hist.merge(days.where(F.unix_date("day") > cut))
-    hist.merge(days.where(F.unix_date("day") <= cut))
+    newest = [r[0] for r in days.select("day").distinct().orderBy(F.desc("day")).limit(daily_tail).collect()]
+    hist.merge(days.where(~F.col("day").isin(newest)) if newest else days)
+    for d in newest:
+        hist.merge(days.where(F.col("day") == F.lit(d)))
+    if newest:
+        hist.merge(days.where(F.col("day") == F.lit(newest[0])))
     return hist.spells()
 
 
