@@ -50,21 +50,22 @@ def price_changes(days: DataFrame) -> DataFrame:
     return changed.select("url", "day", "price", "prev_day", "prev_price", pct.alias("change_pct"))
 
 
-def price_spells(days: DataFrame) -> DataFrame:
+def price_spells(days: DataFrame, with_last_day: bool = False) -> DataFrame:
     """Spells of constant day price per product (gaps between observed days
-    do not break a spell)."""
+    do not break a spell); ``with_last_day`` adds each spell's last observed
+    day."""
     w = Window.partitionBy("url").orderBy("day")
     flagged = days.select("url", "day", "price",
                           F.when(F.lag("price").over(w) == F.col("price"), 0).otherwise(1).alias("starts"))
     numbered = flagged.withColumn("spell", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     spells = numbered.groupBy("url", "spell").agg(
         F.min("day").alias("valid_from"), F.first("price").alias("price"),
-        F.count(F.lit(1)).cast("int").alias("days_observed"))
+        F.count(F.lit(1)).cast("int").alias("days_observed"), F.max("day").alias("last_day"))
     ws = Window.partitionBy("url").orderBy("valid_from")
     nxt = F.lead("valid_from").over(ws)
     return spells.select(
         "url", "valid_from", F.date_sub(nxt, 1).alias("valid_to"), "price",
-        nxt.isNull().alias("is_current"), "days_observed")
+        nxt.isNull().alias("is_current"), "days_observed", *(["last_day"] if with_last_day else []))
 
 
 def presence(rows: DataFrame) -> DataFrame:
