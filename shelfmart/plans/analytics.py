@@ -51,7 +51,7 @@ SELECT url, day, price, prev_day, prev_price, CAST(100 * (price - prev_price) /
 FROM l WHERE prev_day IS NOT NULL AND price <> prev_price"""
 
 
-def price_history_spells(spark: SparkSession, tables_dir: str, daily_tail: int = 3) -> DataFrame:
+def price_history_spells(spark: SparkSession, tables_dir: str, daily_tail: int = 2) -> DataFrame:
     """Spells of constant price per product, kept as a stored history that
     is merged by upsert: the older days as one backfill, then each of the
     newest ``daily_tail`` days on its own and newest first (out of order),
