@@ -154,3 +154,15 @@ def test_stage_from_feed_files(spark, tmp_path):
     assert (str(a.scrape_date), float(a.price), a.rating, a.voters, a.discount) == ("2024-01-05", 1299.0, 4.5, 12, 13.0)
     assert str(b.created_at) == "2001-01-01 01:01:01" and b.item_url == "u"
     assert [(r.file_name, r.raw) for r in spark.read.parquet(quarantine).collect()] == [("20240105-000.json", "oops")]
+
+
+def test_failed_load_raises(spark):
+    df = spark.createDataFrame([(1,)], "id int")
+    with pytest.raises(Exception):
+        jdbc.write_table(df, "jdbc:nosuchdatabase:nowhere", "t", mode="append")
+    url = jdbc.derby_memory_url("shelfmart_test_fail")
+    jdbc.write_table(df, url, "t", mode="replace")
+    wrong = spark.createDataFrame([("text",)], "other string")
+    with pytest.raises(Exception):
+        jdbc.write_table(wrong, url, "t", mode="append")
+    assert jdbc.read_table_slices(spark, url, "t").count() == 1
