@@ -31,23 +31,22 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(hubs).where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Count and combined hash of distinct edges: equal only for equal edge sets."""
+    return tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of the edge table ``(a, b)``, root
-    being the smallest node of its component."""
-    spark = edges.sparkSession
-    shared_dir(spark)
-    cur = edges.select(F.col("a").cast("string").alias("a"), F.col("b").cast("string").alias("b")).where(
-        "a IS NOT NULL AND b IS NOT NULL").distinct()
-    nodes = cur.select(F.col("a").alias("node")).unionByName(cur.select(F.col("b").alias("node"))).distinct()
-    cur = cur.where(F.col("a") != F.col("b")).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(cur)).checkpoint()
-        changed = nxt.exceptAll(cur).limit(1).count() + cur.exceptAll(nxt).limit(1).count()
-        cur = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    being the smallest node of its component.  Runs until a round changes nothing."""
+    shared_dir(edges.sparkSession)
+    known = edges.select("a", "b").where("a IS NOT NULL AND b IS NOT NULL").distinct()
+    nodes = known.select(F.col("a").alias("node")).unionByName(known.select(F.col("b").alias("node"))).distinct()
+    cur = known.where(F.col("a") != F.col("b")).checkpoint()
+    before, after = None, _fingerprint(cur)
+    while before != after:
+        cur = _small_star(_large_star(cur)).checkpoint()
+        before, after = after, _fingerprint(cur)
     parent = cur.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).groupBy(
         "node").agg(F.min("root").alias("root"))
     return nodes.join(parent, "node", "left").select(
