@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmart.llm.near_duplicates import near_duplicate_classes
 from shelfmart.llm.outliers import chi_square_quantile, robust_distances
 from shelfmart.llm.quality import quality_score, train_quality
 from shelfmart.llm.sharding import number_within_shards, shard_of
@@ -75,3 +76,8 @@ def unusual_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & (F.col("distance") <= UNUSUAL)).alias("kept"), "distance")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are copies of each other, or nearly so?"""
+    return near_duplicate_classes(read_table(spark, tables_dir, "documents"))
