@@ -5,17 +5,27 @@ Each takes ``(spark, tables_dir)`` and covers its whole table.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmart.llm.byte_pairs import encode_texts
+from shelfmart.llm.decontamination import benchmark_overlap
 from shelfmart.llm.near_duplicates import near_duplicate_classes
 from shelfmart.llm.outliers import chi_square_quantile, robust_distances
+from shelfmart.llm.personal_data import find_spans, train_spans
 from shelfmart.llm.quality import quality_score, train_quality
 from shelfmart.llm.sharding import number_within_shards, shard_of
 from shelfmart.llm.statistics import base_counts
+from shelfmart.llm.token_files import read_token_files, write_token_files
 from shelfmart.llm.toxicity import toxicity_score, train_toxicity
-from shelfmart.workspace import read_table
+from shelfmart.llm.web_archive import read_records, record_index, write_archives
+from shelfmart.workspace import new_workspace, read_table
+
+CERTAIN = ["email", "ip", "card", "phone"]
 
 
 def held_out() -> Column:
@@ -81,3 +91,61 @@ def unusual_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are copies of each other, or nearly so?"""
     return near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store all web pages as WARC records, equal ones once, and read every record back."""
+    folder = new_workspace(spark, "web-archives")
+    write_archives(read_table(spark, tables_dir, "pages"), folder)
+    return read_records(record_index(spark, folder)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold passages of which benchmark items?"""
+    found = benchmark_overlap(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", "n_items", F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def tokenizer_file(name: str) -> str:
+    """Path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as compressed token files and list what they hold."""
+    folder = new_workspace(spark, "token-files")
+    write_token_files(read_table(spark, tables_dir, "documents"), folder, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    ids = read_token_files(spark, folder)
+    return ids.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def byte_pair_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents to byte-pair ids and decode them again."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    coded = encode_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    return coded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where does each document hold emails, addresses, card or phone numbers, or secrets?"""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = train_spans(docs)
+
+    def joined(spans: list[tuple[str, int, int]]) -> str:
+        return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                certain, spans = find_spans(text, model)
+                kinds = [s[0] for s in certain]
+                rows.append((doc_id, *map(kinds.count, CERTAIN), joined(certain), joined(spans)))
+            yield pd.DataFrame(rows, columns=["doc_id", *CERTAIN, "base", "spans"])
+
+    found = docs.mapInPandas(find, f"doc_id long, {', '.join(f'{k} long' for k in CERTAIN)}, base string, spans string")
+    return found.select("doc_id", *[F.col(k).alias(f"n_{k}") for k in CERTAIN], F.sha2("base", 256).alias("base_sha256"), "spans")

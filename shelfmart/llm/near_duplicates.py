@@ -7,8 +7,9 @@ the earliest point that fell on i below the shingle's weight. Two documents
 agree on a component with the probability of their weighted Jaccard similarity.
 
 Documents that agree on a band of components are candidates; candidates are
-compared in full. A bucket is never paired with itself: its members are compared
-with a few leaders at a time, and only where they are not yet in one class.
+compared in full. A bucket is never paired with itself: its members meet its
+first document, then a few leaders, which puts most of them in one class. Only
+the members outside the bucket's largest class then meet all others.
 """
 
 from __future__ import annotations
@@ -17,38 +18,18 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmart.llm.hashing import WORD_CODES, mix
 from shelfmart.operators.graph import connected_components
 from shelfmart.workspace import new_workspace
 
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
-LEADERS = 8
+LEADERS, STRAYS = 8, 64
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
-_KNOWN_WORDS = 1_000_000
-
-
-class _Codes(dict):
-    """64-bit codes of words, the same in every process."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= _KNOWN_WORDS:
-            self.clear()
-        code = self[word] = xxhash.xxh3_64_intdigest(word)
-        return code
-
-
-_CODES = _Codes()
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * _B
-    x = (x ^ (x >> np.uint64(27))) * _C
-    return x ^ (x >> np.uint64(31))
 
 
 def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -59,11 +40,11 @@ def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     words = (text or "").lower().split()
     if not words:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    codes = np.fromiter(map(_CODES.__getitem__, words), np.uint64, len(words))
+    codes = np.fromiter(map(WORD_CODES.__getitem__, words), np.uint64, len(words))
     n = max(1, len(words) - WORDS + 1)
     out = np.zeros(n, np.uint64)
     for i in range(min(WORDS, len(words))):
-        out = _mix(out * _A + codes[i:i + n])
+        out = mix(out * _A + codes[i:i + n])
     return np.unique(out, return_counts=True)
 
 
@@ -79,15 +60,15 @@ def bag_minhash(codes: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray
             inside = weights > start
             if not inside.any():
                 break
-            seeds = _mix(codes[inside] + _A * np.arange(level + 1, level + 2, dtype=np.uint64))
+            seeds = mix(codes[inside] + _A * np.arange(level + 1, level + 2, dtype=np.uint64))
             reach, weight = np.zeros(len(seeds)), weights[inside]
             drawn, step = 0, 1 if len(seeds) > 4 * size else int(horizon * length) + 8
             while len(seeds):
-                draws = _mix(seeds[:, None] + _B * np.arange(drawn + 1, drawn + step + 1, dtype=np.uint64))
+                draws = mix(seeds[:, None] + _B * np.arange(drawn + 1, drawn + step + 1, dtype=np.uint64))
                 gaps = -np.log(((draws >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53) / length
                 gaps[:, 0] += reach
                 times = np.cumsum(gaps, 1)
-                place = _mix(draws + _C)
+                place = mix(draws + _C)
                 height = start + (place >> np.uint64(32)) % np.uint64(length)
                 hit = (times < horizon) & (height < weight[:, None])
                 np.minimum.at(best, ((place & np.uint64(0xFFFFFFFF)) % np.uint64(size))[hit].astype(np.int64), times[hit])
@@ -105,7 +86,7 @@ def band_codes(signature: np.ndarray) -> np.ndarray:
     parts = signature.view(np.uint64).reshape(BANDS, ROWS)
     out = np.arange(1, BANDS + 1, dtype=np.uint64)
     for i in range(ROWS):
-        out = _mix(out * _A + parts[:, i])
+        out = mix(out * _A + parts[:, i])
     return out.view(np.int64)
 
 
@@ -175,34 +156,45 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     rows.join(shared, "band").write.parquet(f"{home}/members")
     members = spark.read.parquet(f"{home}/members")
 
+    texts = docs.select("doc_id", "text").join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    texts.write.parquet(f"{home}/texts-0")
+
+    def links(pairs: DataFrame, texts: DataFrame, turn: int) -> DataFrame:
+        pairs.distinct().write.parquet(f"{home}/pairs-{turn}")
+        _verified(spark.read.parquet(f"{home}/pairs-{turn}"), texts).write.parquet(f"{home}/links-{turn}")
+        return spark.read.parquet(f"{home}/links-{turn}")
+
     # everyone against the first of the bucket
     sizes = members.filter("id = leader").select(F.col("id").alias("leader"), F.col("weight").alias("size")).distinct()
     pairs = (members.filter("id != leader").select("leader", "id", "weight").distinct().join(sizes, "leader")
              .filter(_close_in_length(F.col("weight"), F.col("size"))).select(F.col("leader").alias("a"), F.col("id").alias("b")))
-    _verified(pairs, docs).write.parquet(f"{home}/links-0")
-    links = spark.read.parquet(f"{home}/links-0")
-    classes = connected_components(links).checkpoint()
+    texts = spark.read.parquet(f"{home}/texts-0")
+    classes = connected_components(links(pairs, texts, 0)).checkpoint()
 
-    # then against further leaders, where a bucket still holds several classes
     rest, turn = members.filter("id != leader").drop("leader"), 0
     while True:
         turn += 1
         placed = (rest.join(classes.select(F.col("node").alias("id"), "root"), "id", "left")
                   .withColumn("root", F.coalesce("root", "id")))
-        mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-        rest = placed.join(mixed.select("band"), "band").withColumn(
-            "part", F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(LEADERS))).checkpoint()
-        leaders = rest.groupBy("band", "part").agg(F.min(F.struct("id", "root", "weight")).alias("l")).select("band", "l")
-        pairs = (rest.join(leaders, "band").filter((F.col("root") != F.col("l.root")) & (F.col("id") != F.col("l.id")))
-                 .filter(_close_in_length(F.col("weight"), F.col("l.weight")))
-                 .select(F.greatest("id", "l.id").alias("a"), F.least("id", "l.id").alias("b")).distinct())
+        mixed = (placed.groupBy("band", "root").count().groupBy("band")
+                 .agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("n")).filter("n > 1").drop("n"))
+        rest = placed.join(mixed, "band").checkpoint()
         if rest.isEmpty():
             break
-        _verified(pairs, docs).write.parquet(f"{home}/links-{turn}")
-        found = spark.read.parquet(f"{home}/links-{turn}")
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            classes = connected_components(links).checkpoint()
+        if turn == 1:
+            (texts.join(rest.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+             .write.parquet(f"{home}/texts-1"))
+            texts, able, parts = spark.read.parquet(f"{home}/texts-1"), rest, LEADERS
+        else:
+            able, parts = rest.filter("root != main"), STRAYS
+        leaders = (able.groupBy("band", F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(parts)).alias("part"))
+                   .agg(F.min(F.struct("id", "root", "weight")).alias("l")).select("band", "l"))
+        pairs = (rest.join(leaders, "band").filter(F.col("root") != F.col("l.root"))
+                 .filter(_close_in_length(F.col("weight"), F.col("l.weight")))
+                 .select(F.least("id", "l.id").alias("a"), F.greatest("id", "l.id").alias("b")))
+        found = links(pairs, texts, turn)
+        joined = classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found)
+        classes = connected_components(joined).checkpoint()
         rest = rest.join(leaders.select("band", F.col("l.id").alias("id")), ["band", "id"], "left_anti").select(
             "id", "weight", "band")
 
@@ -212,6 +204,6 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each class, that with the smallest ``doc_id``."""
-    kept = near_duplicate_classes(docs).filter("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each class, that with the smallest ``doc_id``; rows without an id stay."""
+    copies = near_duplicate_classes(docs.filter("doc_id IS NOT NULL")).filter("doc_id != class_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti")
