@@ -3,7 +3,7 @@
 Shop product names start with the brand ("Acme Foods Pure Rice 2kg").
 Training counts, over names whose brand is known, which word comes right
 after the brand (``pure`` above) - the words that end a brand.  A name's
-brand is then its first k words (k = 1..``max_words``), choosing the k
+brand is then its first k words, choosing the k
 whose following word most often ends a brand in training (ties to the
 shorter).  When that text names a training brand (ignoring case) the
 brand's usual spelling is returned.  Training and prediction are
@@ -29,8 +29,9 @@ def train(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``enders``: ``(word, n)`` how often a lower-cased word follows the brand.
     ``spellings``: ``(brand_key, brand)`` the usual spelling per lower-cased brand.
     """
-    ex = examples.select("name", "brand", F.size(_words("brand")).alias("k"), _words("name").alias("w"))
-    nxt = ex.where(F.size("w") > F.col("k")).select(
+    ex = examples.select("brand", F.size(_words("brand")).alias("k"), _words("name").alias("w"))
+    begins = F.lower(F.array_join(F.slice("w", 1, F.col("k")), " ")) == F.lower(F.array_join(_words("brand"), " "))
+    nxt = ex.where((F.size("w") > F.col("k")) & begins).select(
         F.lower(F.try_element_at("w", F.col("k") + 1)).alias("word"))
     enders = nxt.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     counts = examples.groupBy(F.lower("brand").alias("brand_key"), "brand").agg(F.count(F.lit(1)).alias("c"))
@@ -39,11 +40,11 @@ def train(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     return enders, spellings
 
 
-def predict(model: tuple[DataFrame, DataFrame], names: DataFrame, max_words: int = 4) -> DataFrame:
+def predict(model: tuple[DataFrame, DataFrame], names: DataFrame) -> DataFrame:
     """``names``: ``(name)`` -> ``(name, predicted_brand)``."""
     enders, spellings = model
     cand = names.select("name", _words("name").alias("w")).select(
-        "name", "w", F.explode(F.sequence(F.lit(1), F.least(F.size("w"), F.lit(max_words)))).alias("k"))
+        "name", "w", F.explode(F.sequence(F.lit(1), F.size("w"))).alias("k"))
     cand = cand.select("name", "k", F.array_join(F.slice("w", 1, F.col("k")), " ").alias("text"),
                        F.lower(F.try_element_at("w", F.col("k") + 1)).alias("word"))
     scored = cand.join(enders, "word", "left").select("name", "k", "text", F.coalesce("n", F.lit(0)).alias("n"))

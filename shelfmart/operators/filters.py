@@ -30,7 +30,7 @@ def filter_latest_day(df: DataFrame, ts_col: str = "created_at", by: str | None
         return df.where(F.col(ts_col) >= newest.cast("timestamp"))
     newest = df.groupBy(by).agg(F.max(day).alias("_newest_day"))
     return (
-        df.join(F.broadcast(newest), by)
+        df.join(newest, by)
         .where(F.col(ts_col) >= F.col("_newest_day").cast("timestamp"))
         .drop("_newest_day")
     )

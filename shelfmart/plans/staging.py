@@ -187,16 +187,13 @@ def _storefront_type(c: str) -> T.DataType:
 
 def scan_staged(spark: SparkSession, tables_dir: str, sources: list[str] | None = ("grid", "api"),
                 scrape_date: str | None = None) -> DataFrame:
-    """Stage grid and API feeds, then read back chosen shops and one date
-    (the newest grid scrape date by default) touching only those folders."""
+    """Stage grid and API feeds, then read back chosen shops and one date, or
+    every date without one, touching only those folders."""
     root = new_workspace(spark, "staged")
     for shop in ("grid", "api"):
         stage_to(read_table(spark, tables_dir, f"{shop}_feed"), shop, root)
     schema = _schema(("source", S), ("scrape_date", D), ("created_at", TS), ("item_url", S),
                      ("price", AMOUNT), ("brand", S), ("category", S), ("name", S))
-    if scrape_date is None:
-        scrape_date = read_table(spark, tables_dir, "grid_feed").select(
-            F.max(file_date("feed_file"))).first()[0]
     return read_staged(spark, root, schema, list(sources) if sources is not None else None, scrape_date)
 
 
@@ -255,8 +252,7 @@ SELECT source, scrape_date, created_at, item_url, price, brand, category, name F
 UNION ALL
 SELECT 'api', CAST(strptime(left(feed_file, 8), '%Y%m%d') AS DATE), coalesce({q.ts('created_at')},
 TIMESTAMP '2001-01-01 01:01:01'), trim(item_url, ' '), {q.units('price')}, trim(brand, ' '), trim(category, ' '),
-trim(name, ' ') FROM api_feed)
-WHERE scrape_date = (SELECT max(CAST(strptime(left(feed_file, 8), '%Y%m%d') AS DATE)) FROM grid_feed)"""
+trim(name, ' ') FROM api_feed)"""
 
 STAGE_STOREFRONT_OBSERVATIONS_SQL = f"""SELECT 'store' AS source, CAST(strptime(left(feed_file, 8), '%Y%m%d') AS DATE),
 coalesce({q.ts('created_at')}, TIMESTAMP '2001-01-01 01:01:01'), trim(name, ' '), CAST(NULL AS VARCHAR),

@@ -2,7 +2,7 @@
 
 Jobs that write intermediate or output tables put them under the folder the
 cluster names in ``spark.checkpoint.dir``, which every executor can reach.
-A folder is only created here when the session has none, as in local tests.
+Without such a setting, a folder is created for a local master only.
 """
 
 from __future__ import annotations
@@ -44,6 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     key = id(sc)
     if key not in _LOCAL_FALLBACK:
         _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="shelfmart-")
