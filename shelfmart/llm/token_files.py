@@ -26,11 +26,11 @@ from tokenizers import Tokenizer
 from shelfmart.llm.files import list_files, open_file, write_files
 
 MAGIC = b"TOKENS1\n"
-FILE_TOKENS = 1 << 23
+FILE_TOKENS = 1 << 21
 BLOCK_TOKENS = 1 << 20
 LOW = np.uint64(1 << 31)
 _HALF = np.uint64(32)
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 250_000
 
 
 def scaled_frequencies(counts: np.ndarray) -> tuple[np.ndarray, int]:
@@ -152,7 +152,7 @@ class WordTokens(dict):
         if len(self) > _KNOWN_WORDS:
             self.clear()
         new = list({w for words in split for w in words if w not in self})
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self[word] = np.array(found.ids, "<u4").tobytes()
         end = struct.pack("<I", end_id)
         return [b"".join(map(self.__getitem__, words)) + end for words in split]
