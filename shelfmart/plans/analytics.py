@@ -227,9 +227,9 @@ def product_identity_components(spark: SparkSession, tables_dir: str) -> DataFra
     per = members.groupBy("root").agg(F.min("url").alias("product_key"), F.count("url").alias("n_urls"),
                                       F.count("sku").alias("n_skus"))
     url_root = members.where("url IS NOT NULL").select("url", "root")
-    labelled = urls.join(url_root, "url", "left")
+    labelled = urls.join(url_root.join(per, "root"), "url", "left")
     lonely = F.col("root").isNull()
-    return labelled.join(per, "root", "left").select(
+    return labelled.select(
         "url", F.when(lonely, F.col("url")).otherwise(F.col("product_key")).alias("product_key"),
         F.when(lonely, F.lit(1)).otherwise(F.col("n_urls")).cast("bigint").alias("n_urls"),
         F.when(lonely, F.lit(0)).otherwise(F.col("n_skus")).cast("bigint").alias("n_skus"))
