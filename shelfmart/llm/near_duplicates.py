@@ -8,8 +8,10 @@ agree on a component with the probability of their weighted Jaccard similarity.
 
 Documents that agree on a band of components are candidates; candidates are
 compared in full. A bucket is never paired with itself: its members meet its
-first document, then a few leaders, which puts most of them in one class. Only
-the members outside the bucket's largest class then meet all others.
+leader, the member that shares most buckets and so lies near the group's centre.
+Members unlike their leader may still be alike among themselves or like other
+members. Such pairs must share one of their first shingles when those missing
+from the leader come first, so only documents that share one of these meet.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmart.llm.hashing import WORD_CODES, mix
@@ -28,7 +30,7 @@ from shelfmart.workspace import new_workspace
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
-LEADERS, STRAYS = 8, 64
+SHARED = SIMILARITY / (1 + SIMILARITY)  # of the weights of two alike documents together
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
@@ -113,27 +115,80 @@ def _sketches(batches):
         yield pd.concat([batch[["doc_id"]].reset_index(drop=True), _sketch(batch["text"])], axis=1)
 
 
+def _elements(codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A multiset as a set in ascending order: the n-th occurrence of a shingle has its own code."""
+    turn = np.arange(int(weights.sum())) - np.repeat(np.cumsum(weights) - weights, weights)
+    return np.sort(mix(np.repeat(codes, weights) + _B * turn.astype(np.uint64)))
+
+
+def first_elements(member: np.ndarray, leader: np.ndarray) -> np.ndarray:
+    """As many elements as two alike documents need to share one, those missing from the leader first."""
+    known = np.isin(member, leader, assume_unique=True)
+    return np.concatenate([member[~known], member[known]])[:int((1 - SIMILARITY) * len(member) + 1e-6) + 1]
+
+
+def _with_leader(batches):
+    """Whether each member ``b`` is like its leader ``a``, and its first elements."""
+    last = {}
+    for batch in batches:
+        rows = []
+        for a, b, text_a, text_b in zip(batch["a"], batch["b"], batch["text_a"], batch["text_b"]):
+            if a not in last:
+                leader = shingles(text_a)
+                last = {a: (leader, _elements(*leader))}
+            leader, known = last[a]
+            member = shingles(text_b)
+            first = first_elements(_elements(*member), known).view(np.int64)
+            rows.append((a, b, int(member[1].sum()), weighted_jaccard(leader, member) >= SIMILARITY, first))
+        yield pd.DataFrame(rows, columns=["a", "b", "weight", "alike", "first"])
+
+
 def _alike(batches):
     """Pairs of texts whose weighted Jaccard similarity reaches the limit."""
     last = {}
     for batch in batches:
         kept = []
-        for a, b in zip(batch["text_a"], batch["text_b"]):
+        for a, text_a, text_b in zip(batch["a"], batch["text_a"], batch["text_b"]):
             if a not in last:
-                last = {a: shingles(a)}
-            kept.append(weighted_jaccard(last[a], shingles(b)) >= SIMILARITY)
+                last = {a: shingles(text_a)}
+            kept.append(weighted_jaccard(last[a], shingles(text_b)) >= SIMILARITY)
         yield batch.loc[kept, ["a", "b"]]
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those pairs ``(a, b)`` whose whole texts are alike."""
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(right, "b").join(left, "a").mapInPandas(_alike, pairs.schema)
+    return pairs.join(right, "b").join(left, "a")
 
 
-def _close_in_length(a: Column, b: Column) -> Column:
-    return F.least(a, b) >= SIMILARITY * F.greatest(a, b)
+def _can_be_alike(p: str, q: str) -> Column:
+    """Do two documents have enough weight left from a shared element on, if it is their first?"""
+    needed = SHARED * (F.col(f"{p}.weight") + F.col(f"{q}.weight")) - 1e-6
+    return (F.col(f"{p}.weight") - F.col(f"{p}.at") >= needed) & (F.col(f"{q}.weight") - F.col(f"{q}.at") >= needed)
+
+
+def _size_class(weight: Column) -> Column:
+    return F.floor(F.log(weight) / 0.05)
+
+
+def _stray_pairs(marks: DataFrame) -> DataFrame:
+    """Pairs of different classes, one a stray at least, that share a first element and may be alike.
+
+    The heavier document looks for lighter ones by size class, as far as the
+    element's place leaves room for them.
+    """
+    most = F.least(F.col("weight"), (F.col("weight") - F.col("at")) / SHARED - F.col("weight") + 1e-6)
+    heavy = marks.filter(most >= SIMILARITY * F.col("weight") - 1e-6).withColumn(
+        "size", F.explode(F.sequence(_size_class(SIMILARITY * F.col("weight")), _size_class(most))))
+    light = marks.filter(F.col("weight") - F.col("at") >= 2 * SHARED * F.col("weight") - 1e-6).withColumn(
+        "size", _size_class(F.col("weight")))
+
+    def meet(p: DataFrame, q: DataFrame) -> DataFrame:
+        same = [F.col(f"p.{k}") == F.col(f"q.{k}") for k in ("leader", "element", "size")]
+        return (p.alias("p").join(q.alias("q"), [*same, F.col("p.root") != F.col("q.root"), _can_be_alike("p", "q")])
+                .select(F.least("p.id", "q.id").alias("a"), F.greatest("p.id", "q.id").alias("b")))
+
+    return meet(heavy.filter("stray"), light).unionByName(meet(heavy.filter("NOT stray"), light.filter("stray")))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -146,57 +201,49 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     home = new_workspace(spark, "near-duplicates")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    (docs.select("doc_id", "text").mapInPandas(
-        _sketches, f"doc_id {kind}, digest binary, weight long, bands array<long>").write.parquet(f"{home}/sketches"))
-    sketches = spark.read.parquet(f"{home}/sketches")
-    first = sketches.groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.first("weight").alias("weight"), F.first("bands").alias("bands"))
-    rows = first.select("id", "weight", F.explode("bands").alias("band"))
-    shared = rows.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    rows.join(shared, "band").write.parquet(f"{home}/members")
-    members = spark.read.parquet(f"{home}/members")
-
-    texts = docs.select("doc_id", "text").join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    texts.write.parquet(f"{home}/texts-0")
-
-    def links(pairs: DataFrame, texts: DataFrame, turn: int) -> DataFrame:
-        pairs.distinct().write.parquet(f"{home}/pairs-{turn}")
-        _verified(spark.read.parquet(f"{home}/pairs-{turn}"), texts).write.parquet(f"{home}/links-{turn}")
-        return spark.read.parquet(f"{home}/links-{turn}")
-
-    # everyone against the first of the bucket
-    sizes = members.filter("id = leader").select(F.col("id").alias("leader"), F.col("weight").alias("size")).distinct()
-    pairs = (members.filter("id != leader").select("leader", "id", "weight").distinct().join(sizes, "leader")
-             .filter(_close_in_length(F.col("weight"), F.col("size"))).select(F.col("leader").alias("a"), F.col("id").alias("b")))
-    texts = spark.read.parquet(f"{home}/texts-0")
-    classes = connected_components(links(pairs, texts, 0)).checkpoint()
-
-    rest, turn = members.filter("id != leader").drop("leader"), 0
-    while True:
-        turn += 1
-        placed = (rest.join(classes.select(F.col("node").alias("id"), "root"), "id", "left")
-                  .withColumn("root", F.coalesce("root", "id")))
-        mixed = (placed.groupBy("band", "root").count().groupBy("band")
-                 .agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("n")).filter("n > 1").drop("n"))
-        rest = placed.join(mixed, "band").checkpoint()
-        if rest.isEmpty():
-            break
-        if turn == 1:
-            (texts.join(rest.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-             .write.parquet(f"{home}/texts-1"))
-            texts, able, parts = spark.read.parquet(f"{home}/texts-1"), rest, LEADERS
-        else:
-            able, parts = rest.filter("root != main"), STRAYS
-        leaders = (able.groupBy("band", F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(parts)).alias("part"))
-                   .agg(F.min(F.struct("id", "root", "weight")).alias("l")).select("band", "l"))
-        pairs = (rest.join(leaders, "band").filter(F.col("root") != F.col("l.root"))
-                 .filter(_close_in_length(F.col("weight"), F.col("l.weight")))
-                 .select(F.least("id", "l.id").alias("a"), F.greatest("id", "l.id").alias("b")))
-        found = links(pairs, texts, turn)
-        joined = classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found)
-        classes = connected_components(joined).checkpoint()
-        rest = rest.join(leaders.select("band", F.col("l.id").alias("id")), ["band", "id"], "left_anti").select(
-            "id", "weight", "band")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{home}/{name}")
+        return spark.read.parquet(f"{home}/{name}")
+
+    sketches = stored(docs.select("doc_id", "text").mapInPandas(
+        _sketches, f"doc_id {kind}, digest binary, weight long, bands array<long>"), "sketches")
+    first = sketches.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
+    rows = first.select("id", F.explode("bands").alias("band"))
+    shared = rows.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    members = stored(rows.join(shared, "band").withColumn("met", F.sum("n").over(Window.partitionBy("id"))), "members")
+    texts = stored(docs.select("doc_id", "text").join(
+        members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
+
+    leaders = members.groupBy("band").agg(F.max(F.struct("met", "id"))["id"].alias("a"))
+    pairs = stored(members.join(leaders, "band").select("a", F.col("id").alias("b")).distinct(), "leader-pairs")
+    compared = stored(_with_texts(pairs, texts).mapInPandas(
+        _with_leader, f"a {kind}, b {kind}, weight long, alike boolean, first array<long>"), "compared")
+    classes = connected_components(compared.filter("alike").select("a", "b")).checkpoint()
+
+    def marks(classes: DataFrame) -> DataFrame:
+        """First elements of all members of groups with strays, which are those outside their leader's class."""
+        placed = (compared.join(classes.select(F.col("node").alias("b"), "root"), "b", "left")
+                  .join(classes.select(F.col("node").alias("a"), F.col("root").alias("main")), "a")
+                  .withColumn("root", F.coalesce("root", "b")).withColumn("stray", F.col("root") != F.col("main")))
+        mixed = placed.filter("stray").select("a").distinct()
+        return placed.join(mixed, "a", "left_semi").select(
+            F.col("a").alias("leader"), F.col("b").alias("id"), "weight", "root", "stray", F.posexplode("first").alias("at", "element"))
+
+    def joined(classes: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
+        """The classes after a full comparison of more pairs."""
+        pairs = stored(pairs.distinct(), f"{name}-pairs")
+        links = stored(_with_texts(pairs, texts).mapInPandas(_alike, pairs.schema), f"{name}-links")
+        return connected_components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links)).checkpoint()
+
+    # strays with a common element meet one of them first, which leaves few classes to pair
+    strays = marks(classes).filter("stray")
+    heads = strays.groupBy("leader", "element").agg(F.min(F.struct("id", "weight", "at")).alias("h")).select("leader", "element", "h.*")
+    near = (strays.alias("p").join(heads.alias("q"), ["leader", "element"])
+            .filter((F.col("p.id") != F.col("q.id")) & _can_be_alike("p", "q"))
+            .select(F.col("q.id").alias("a"), F.col("p.id").alias("b")))
+    classes = joined(classes, near, "head")
+    classes = joined(classes, _stray_pairs(marks(classes)), "stray")
 
     grouped = first.select("digest", "id").join(classes.withColumnRenamed("node", "id"), "id", "left").select(
         "digest", F.coalesce("root", "id").alias("class_id"))
