@@ -16,6 +16,7 @@ from shelfmart.operators.fuzzy import fuzzy_match_brand as match_names
 from shelfmart.operators.graph import connected_components
 from shelfmart.operators.validation import validate_grid_rows
 from shelfmart.plans.spells import SpellHistory
+from shelfmart.plans.staging import stage_to
 from shelfmart.shops import FEED_TABLES
 from shelfmart.sources.feeds import file_date
 from shelfmart.workspace import new_workspace, read_table
@@ -317,13 +318,19 @@ LATE_ARRIVALS_SQL = " UNION ALL ".join(
 
 
 def validate_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine grid rows that cannot become facts, with reasons; the
-    quarantine is written to a table and read back."""
-    feed = read_table(spark, tables_dir, "grid_feed").select("feed_file", "created_at", "item_url", "price")
-    _, bad = validate_grid_rows(feed)
-    path = new_workspace(spark, "quarantine")
-    bad.write.parquet(path)
-    return spark.read.parquet(path)
+    """Stage the grid rows that can become facts and quarantine the others,
+    with reasons; the quarantine is written to a table and read back."""
+    home = new_workspace(spark, "validated")
+    return stage_valid_rows(read_table(spark, tables_dir, "grid_feed"), f"{home}/staged", f"{home}/quarantine")
+
+
+def stage_valid_rows(feed: DataFrame, staged: str, quarantine: str) -> DataFrame:
+    """Stage the passing grid rows into ``staged``; write the others to
+    ``quarantine`` with the rules they break and return them."""
+    good, bad = validate_grid_rows(feed)
+    stage_to(good, "grid", staged)
+    bad.select("feed_file", "created_at", "item_url", "price", "reasons").write.parquet(quarantine)
+    return feed.sparkSession.read.parquet(quarantine)
 
 
 VALIDATE_FEED_ROWS_SQL = f"""SELECT feed_file, created_at, item_url, price, list_filter([

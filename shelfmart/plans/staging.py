@@ -123,12 +123,13 @@ def restage_day(feed: DataFrame, shop: str, root: str, scrape_date: dt.date | st
 
 def stage_feed_files(spark: SparkSession, landing: str, shop: str, root: str, quarantine_path: str,
                      multi_line: bool = True) -> None:
-    """Stage every feed file in ``landing`` (``<yyyyMMdd>-<batch>.json``):
-    records read with the shop's declared schema, malformed ones written to
-    ``quarantine_path``, scrape dates taken from the file names, and only
-    the dates present replaced in ``root``."""
-    records = scan_feed_files(spark, f"{landing.rstrip('/')}/*.json", SHOPS[shop].feed_schema, quarantine_path,
-                              multi_line=multi_line)
+    """Stage every feed file below ``landing``: records read with the shop's
+    declared schema, malformed ones written to ``quarantine_path``, and only
+    the dates present replaced in ``root``.  The scrape date is that of the
+    ``scrape_date=`` folder, as the feed export writes it (JSON Lines, so
+    ``multi_line=False``), or of the file name (``<yyyyMMdd>-<batch>.json``)."""
+    records = scan_feed_files(spark, landing, SHOPS[shop].feed_schema, quarantine_path,
+                              multi_line=multi_line, day_col="scrape_date")
     stage_to(records.withColumnRenamed("file_name", "feed_file"), shop, root)
 
 
@@ -208,7 +209,7 @@ def load_source_full_history(spark: SparkSession, tables_dir: str, shop: str = "
     url = url or jdbc.derby_memory_url(new_workspace(spark, "wh").rsplit("/", 1)[-1].replace("-", "_"))
     table = f"src_{shop}"
     jdbc.write_table(staged, url, table, mode="replace")
-    return jdbc.read_table_slices(spark, url, table).select(*SOURCE_COLUMNS)
+    return jdbc.read_table_slices(spark, url, table, column="scrape_date").select(*SOURCE_COLUMNS)
 
 
 def scan_source_table(spark: SparkSession, tables_dir: str, num_slices: int = 8) -> DataFrame:

@@ -20,8 +20,14 @@ def file_date(name_col: str | F.Column) -> F.Column:
     return F.to_date(F.try_to_timestamp(F.substring_index(c, "-", 1), F.lit("yyyyMMdd")))
 
 
+def _scrape_day() -> F.Column:
+    """A file's day: its ``scrape_date=`` folder, else the date in its name."""
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/scrape_date=(\d{4}-\d{2}-\d{2})/", 1)
+    return F.coalesce(folder.try_cast("date"), file_date(F.col("_metadata.file_name")))
+
+
 def read_json_feed(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType,
-                   multi_line: bool = True) -> tuple[DataFrame, DataFrame]:
+                   multi_line: bool = True, day_col: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Read feed files; return ``(records, quarantine)``.
 
     ``records`` has ``file_name`` and the declared fields (text read as
@@ -30,36 +36,36 @@ def read_json_feed(spark: SparkSession, paths: str | Sequence[str], schema: T.St
     valid JSON object - and for a whole file that is not a JSON array when
     ``multi_line`` - so one bad record never takes its neighbours with it.
     Files are read as text and parsed in the JVM with ``from_json``.
+    With ``day_col``, records carry their file's day in that column.
     """
     reader = spark.read.option("pathGlobFilter", "*.json").option("recursiveFileLookup", True)
     src = list(paths) if not isinstance(paths, str) else paths
+    origin = [F.col("_metadata.file_name").alias("file_name")] + ([_scrape_day().alias(day_col)] if day_col else [])
+    kept = ["file_name"] + ([day_col] if day_col else [])
     if multi_line:
-        files = reader.option("wholetext", True).text(src).select(
-            F.col("_metadata.file_name").alias("file_name"), "value")
+        files = reader.option("wholetext", True).text(src).select(*origin, "value")
         elems = F.from_json(F.col("value"), T.ArrayType(T.StringType()))
         files = files.withColumn("elems", elems)
         bad_files = files.where(F.col("elems").isNull()).select("file_name", F.col("value").alias("raw"))
-        recs = files.where(F.col("elems").isNotNull()).select(
-            "file_name", F.explode("elems").alias("raw"))
+        recs = files.where(F.col("elems").isNotNull()).select(*kept, F.explode("elems").alias("raw"))
     else:
-        lines = reader.text(src).select(F.col("_metadata.file_name").alias("file_name"),
-                                        F.col("value").alias("raw"))
+        lines = reader.text(src).select(*origin, F.col("value").alias("raw"))
         recs = lines.where(F.trim(F.col("raw")) != "")
         bad_files = None
     is_object = F.json_object_keys(F.col("raw")).isNotNull()
     records = recs.where(is_object).select(
-        "file_name", F.from_json(F.col("raw"), schema).alias("r")).select("file_name", "r.*")
-    quarantine = recs.where(~is_object | F.col("raw").isNull())
+        *kept, F.from_json(F.col("raw"), schema).alias("r")).select(*kept, "r.*")
+    quarantine = recs.where(~is_object | F.col("raw").isNull()).select("file_name", "raw")
     if bad_files is not None:
         quarantine = quarantine.unionByName(bad_files)
     return records, quarantine
 
 
 def scan_feed_files(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, quarantine_path: str,
-                    multi_line: bool = True) -> DataFrame:
+                    multi_line: bool = True, day_col: str | None = None) -> DataFrame:
     """Read feed files, write the malformed records with their file names to
     ``quarantine_path`` (appending), and return the well-formed records."""
-    records, quarantine = read_json_feed(spark, paths, schema, multi_line)
+    records, quarantine = read_json_feed(spark, paths, schema, multi_line, day_col)
     quarantine.write.mode("append").parquet(quarantine_path)
     return records
 

@@ -156,6 +156,32 @@ def test_stage_from_feed_files(spark, tmp_path):
     assert [(r.file_name, r.raw) for r in spark.read.parquet(quarantine).collect()] == [("20240105-000.json", "oops")]
 
 
+def test_exported_feed_is_staged_under_its_days(spark, tmp_path):
+    from shelfmart.plans.staging import stage_feed_files
+
+    rows = [("grid", "2024-01-05", "2024-01-05 01:00:00", "A", "KSh 1,299", "u1"), ("grid", "2024-01-05", "2024-01-05 02:00:00", "B", "KSh 5", "u2"),
+            ("grid", "2024-01-06", "2024-01-06 03:00:00", "A", "KSh 1,300", "u1")]
+    records = spark.createDataFrame(rows, "source string, scrape_date string, created_at string, sku string, price string, item_url string")
+    records = records.withColumns({"scrape_date": F.to_date("scrape_date"), "created_at": F.to_timestamp("created_at")})
+    write_json_feed(records, str(tmp_path / "feed"), {"grid": 1})
+    root = new_workspace(spark, "test-exported")
+    stage_feed_files(spark, str(tmp_path / "feed" / "source=grid"), "grid", root, str(tmp_path / "quarantine"), multi_line=False)
+    staged = read_staged(spark, root, STAGED_SCHEMAS["grid"], ["grid"]).collect()
+    assert sorted((str(r.scrape_date), str(r.created_at), r.sku, float(r.price), r.item_url) for r in staged) == [
+        ("2024-01-05", "2024-01-05 01:00:00", "A", 1299.0, "u1"), ("2024-01-05", "2024-01-05 02:00:00", "B", 5.0, "u2"),
+        ("2024-01-06", "2024-01-06 03:00:00", "A", 1300.0, "u1")]
+
+
+def test_every_row_is_staged_or_quarantined(spark, tiny, tmp_path):
+    from shelfmart.plans.analytics import stage_valid_rows
+
+    feed = read_table(spark, tiny, "grid_feed")
+    bad = stage_valid_rows(feed, str(tmp_path / "staged"), str(tmp_path / "quarantine"))
+    good = read_staged(spark, str(tmp_path / "staged"), STAGED_SCHEMAS["grid"], ["grid"])
+    assert good.count() + bad.count() == feed.count()
+    assert good.filter("price IS NULL OR item_url IS NULL").isEmpty() and bad.filter("size(reasons) = 0").isEmpty()
+
+
 def test_failed_load_raises(spark):
     df = spark.createDataFrame([(1,)], "id int")
     with pytest.raises(Exception):
