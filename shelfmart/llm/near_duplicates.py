@@ -30,6 +30,7 @@ from shelfmart.workspace import new_workspace
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
+SIGNED_TOGETHER = 30_000  # shingles, few enough for a core's cache
 SHARED = SIMILARITY / (1 + SIMILARITY)  # of the weights of two alike documents together
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -50,45 +51,53 @@ def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(out, return_counts=True)
 
 
-def bag_minhash(codes: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
-    """Earliest points of a multiset on each of ``size`` components; infinite for an empty one."""
-    best = np.full(size, np.inf)
-    if not len(codes):
-        return best
-    horizon = size * (np.log(size) + 5) / float(weights.sum())
-    while np.isinf(best).any():
-        start, length, level = 0, 1, 0
-        while True:  # the weights from start to start + length
-            inside = weights > start
-            if not inside.any():
-                break
-            seeds = mix(codes[inside] + _A * np.arange(level + 1, level + 2, dtype=np.uint64))
-            reach, weight = np.zeros(len(seeds)), weights[inside]
-            drawn, step = 0, 1 if len(seeds) > 4 * size else int(horizon * length) + 8
-            while len(seeds):
-                draws = mix(seeds[:, None] + _B * np.arange(drawn + 1, drawn + step + 1, dtype=np.uint64))
-                gaps = -np.log(((draws >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53) / length
-                gaps[:, 0] += reach
-                times = np.cumsum(gaps, 1)
-                place = mix(draws + _C)
-                height = start + (place >> np.uint64(32)) % np.uint64(length)
-                hit = (times < horizon) & (height < weight[:, None])
-                np.minimum.at(best, ((place & np.uint64(0xFFFFFFFF)) % np.uint64(size))[hit].astype(np.int64), times[hit])
-                going = times[:, -1] < horizon
-                seeds, weight, reach = seeds[going], weight[going], times[going, -1]
-                drawn += step
-                step = max(step, 8)
-            start, length, level = start + length, max(1, start + length), level + 1
-        horizon *= 2
+def bag_minhash(bags: list[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
+    """Signatures of several multisets: a row each with the earliest point on each of
+    ``size`` components, infinite for an empty one."""
+    best = np.full((len(bags), size), np.inf)
+    going = np.array([i for i, (codes, _) in enumerate(bags) if len(codes)], np.int64)
+    horizon = np.array([size * (np.log(size) + 5) / float(bags[i][1].sum()) for i in going])
+    while len(going):
+        codes, weights = (np.concatenate([bags[i][k] for i in going]) for k in (0, 1))
+        lengths = [len(bags[i][0]) for i in going]
+        _earliest_points(best, codes, weights, np.repeat(going, lengths), np.repeat(horizon, lengths))
+        missing = np.isinf(best[going]).any(1)
+        going, horizon = going[missing], 2 * horizon[missing]
     return best
 
 
-def band_codes(signature: np.ndarray) -> np.ndarray:
-    """One 64-bit code per band of the signature."""
-    parts = signature.view(np.uint64).reshape(BANDS, ROWS)
+def _earliest_points(best: np.ndarray, codes: np.ndarray, weights: np.ndarray, owner: np.ndarray, horizon: np.ndarray) -> None:
+    """Note in ``best`` the points of every shingle's processes up to its owner's horizon."""
+    size, flat = np.uint64(best.shape[1]), best.reshape(-1)
+    start, length, level = 0, 1, 0
+    while len(codes):  # the weights from start to start + length
+        seeds = mix(codes + _A * np.arange(level + 1, level + 2, dtype=np.uint64))
+        end, weight, row = horizon, weights, owner
+        reach, drawn, step = np.zeros(len(seeds)), 0, 1
+        while len(seeds):
+            draws = mix(seeds[:, None] + _B * np.arange(drawn + 1, drawn + step + 1, dtype=np.uint64))
+            gaps = -np.log(((draws >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53) / length
+            gaps[:, 0] += reach
+            times = np.cumsum(gaps, 1)
+            early, turn = np.nonzero(times < end[:, None])
+            place = mix(draws[early, turn] + _C)
+            below = start + (place >> np.uint64(32)) % np.uint64(length) < weight[early]
+            component = (place & np.uint64(0xFFFFFFFF)) % size
+            np.minimum.at(flat, (row[early] * int(size) + component.astype(np.int64))[below], times[early, turn][below])
+            on = times[:, -1] < end
+            seeds, end, weight, row, reach = seeds[on], end[on], weight[on], row[on], times[on, -1]
+            drawn, step = drawn + step, min(max(8, length), 2 * step)
+        start, length, level = start + length, max(1, start + length), level + 1
+        more = weights > start
+        codes, weights, owner, horizon = codes[more], weights[more], owner[more], horizon[more]
+
+
+def band_codes(signatures: np.ndarray) -> np.ndarray:
+    """One 64-bit code per signature and band."""
+    parts = signatures.view(np.uint64).reshape(len(signatures), BANDS, ROWS)
     out = np.arange(1, BANDS + 1, dtype=np.uint64)
     for i in range(ROWS):
-        out = mix(out * _A + parts[:, i])
+        out = mix(out * _A + parts[:, :, i])
     return out.view(np.int64)
 
 
@@ -101,13 +110,20 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
 
 
 def _sketch(texts: pd.Series) -> pd.DataFrame:
-    rows = []
+    rows, bags, waiting = [], [], 0
+
+    def signed() -> list:
+        codes = band_codes(bag_minhash([bag for bag, _ in bags], BANDS * ROWS))
+        return [(digest, int(bag[1].sum()), bands if len(bag[0]) else bands[:0]) for (bag, digest), bands in zip(bags, codes)]
+
     for text in texts:
         codes, counts = shingles(text)
-        digest = hashlib.md5(codes.tobytes() + counts.astype("<i8").tobytes()).digest()
-        bands = band_codes(bag_minhash(codes, counts, BANDS * ROWS)) if len(codes) else np.zeros(0, np.int64)
-        rows.append((digest, int(counts.sum()), bands))
-    return pd.DataFrame(rows, columns=["digest", "weight", "bands"])
+        bags.append(((codes, counts), hashlib.md5(codes.tobytes() + counts.astype("<i8").tobytes()).digest()))
+        waiting += len(codes)
+        if waiting >= SIGNED_TOGETHER:
+            rows += signed()
+            bags, waiting = [], 0
+    return pd.DataFrame(rows + signed(), columns=["digest", "weight", "bands"])
 
 
 def _sketches(batches):

@@ -52,8 +52,9 @@ def test_signatures_estimate_weighted_jaccard():
     for _ in range(60):
         codes, a = np.sort(rng.integers(0, 2**63, 50).astype(np.uint64)), rng.integers(1, 12, 50)
         b = np.where(rng.random(50) < 0.7, a, rng.integers(1, 12, 50))
-        agree = near_duplicates.bag_minhash(codes, a, 125) == near_duplicates.bag_minhash(codes, b, 125)
-        errors.append(agree.mean() - near_duplicates.weighted_jaccard((codes, a), (codes, b)))
+        first, second = near_duplicates.bag_minhash([(codes, a), (codes, b)], 125)
+        assert (near_duplicates.bag_minhash([(codes, b)], 125)[0] == second).all()
+        errors.append((first == second).mean() - near_duplicates.weighted_jaccard((codes, a), (codes, b)))
     assert abs(np.mean(errors)) < 0.02
 
 
