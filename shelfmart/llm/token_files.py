@@ -31,6 +31,7 @@ BLOCK_TOKENS = 1 << 20
 LOW = np.uint64(1 << 31)
 _HALF = np.uint64(32)
 _KNOWN_WORDS = 250_000
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[]_{|}"
 
 
 def scaled_frequencies(counts: np.ndarray) -> tuple[np.ndarray, int]:
@@ -86,8 +87,10 @@ def decode_block(state: np.ndarray, words: np.ndarray, n: int, freq: np.ndarray,
 def pack_documents(doc_ids: list[int], documents: list[bytes], block_tokens: int = BLOCK_TOKENS) -> bytes:
     """A file of documents given as little-endian 32-bit token ids."""
     ids = np.frombuffer(b"".join(documents), "<u4")
-    table, symbols = np.unique(ids, return_inverse=True)
-    freq, bits = scaled_frequencies(np.bincount(symbols, minlength=len(table))) if len(ids) else (np.zeros(0, np.int64), 12)
+    counts = np.bincount(ids)
+    table = np.flatnonzero(counts)
+    symbols = (np.cumsum(counts > 0) - 1)[ids]
+    freq, bits = scaled_frequencies(counts[table]) if len(ids) else (np.zeros(0, np.int64), 12)
     arrays = [np.array(doc_ids, "<i8"), np.array([len(d) // 4 for d in documents], "<i8"), table.astype("<u4"), freq.astype("<u4")]
     blocks = []
     for start in range(0, len(ids), block_tokens):
@@ -140,22 +143,42 @@ def unpack_documents(file) -> Iterator[tuple[int, np.ndarray]]:
 class WordTokens(dict):
     """Token ids of the pieces between spaces, as bytes.
 
-    The tokenizer must drop spaces and line feeds and never join what they part.
+    The tokenizer must drop spaces and line feeds, never join what they part, part
+    letters from marks, and treat the letters of a word one by one before its model
+    gets them. Words of Western letters then go to the model directly.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.letters = {ord(c): self._prepared(c) for c in map(chr, range(256)) if c.isalpha()}
+
+    def _prepared(self, letter: str) -> str:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        plain = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(plain)) if splitter else plain
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(_MARKS)
+        if not stem.isalpha() or max(stem) > "\xff":
+            found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        elif stem != word:
+            marks = word[len(stem):]
+            found = self[stem] + self[marks]
+        else:
+            ids = [t.id for t in self.model.tokenize(word.translate(self.letters))]
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        self[word] = found
+        return found
 
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
-        """Ids of each text with the end id; new pieces are encoded together."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self) > _KNOWN_WORDS:
-            self.clear()
-        new = list({w for words in split for w in words if w not in self})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        end = struct.pack("<I", end_id)
-        return [b"".join(map(self.__getitem__, words)) + end for words in split]
+        """Ids of each text with the end id."""
+        end, out = struct.pack("<I", end_id), []
+        for text in texts:
+            if len(self) > _KNOWN_WORDS:
+                self.clear()
+            out.append(b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" "))) + end)
+        return out
 
 
 _TOKENS: dict[str, WordTokens] = {}

@@ -102,6 +102,14 @@ def test_token_files_agree_with_the_tokenizer(spark, docs, tmp_path):
         start += len(r.ids) // 4
 
 
+def test_remembered_words_agree_with_the_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [None, "", " ", "Größe, ÉTÉ... ÿµªº", "don't 'S x's. it's, 's,", "a1 b.2 c,d --- _x_ @y", "İstanbul ΣΑΣ, ǅ e\u0301 e\u0301, \u0301", "a\tb\r\nc\x85d", "日本語. テスト!", "x|</w> <unk>."]
+    plain = Tokenizer.from_file(path)
+    for text, ids in zip(texts, token_files.WordTokens(path).encode(texts, 1)):
+        assert np.frombuffer(ids, "<u4").tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 1]
+
+
 @pytest.mark.parametrize("n", [1, 63, 5000, 300_000])
 def test_blocks_decode_to_what_was_encoded(n):
     symbols = np.minimum(np.random.default_rng(n).geometric(0.01, n) - 1, 999)
