@@ -7,105 +7,66 @@ consecutive name tokens (the whole name if shorter); a pair scores
 length.  The name's brand is its highest-scoring brand; ties go to the
 longer brand, then the alphabetically smaller.
 
-The dictionary is a small, slowly changing table (a shop's brand menu); it
-is size-checked, broadcast once per executor, and each distinct name is
-scored against it inside Arrow batches.
+Neither side is limited in size.  Names that hold a brand as it is are
+answered by an equality join.  A pair that scores 50 or more shares two
+neighbouring characters, ends included, so the next names are answered by a
+join on these.  Only names that resemble no brand meet all brands, in blocks.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-MAX_DICTIONARY = 50_000
-
-_TOKEN = re.compile(r"[a-z0-9]+")
-
-
-def normalise(text: str | None) -> str:
-    """Lower-case ASCII letters and digits as space-separated tokens."""
-    return " ".join(_TOKEN.findall((text or "").lower()))
-
-
-def normalised(c: str) -> F.Column:
-    """JVM-side twin of ``normalise``."""
-    return F.array_join(F.regexp_extract_all(F.lower(F.col(c)), F.lit("([a-z0-9]+)"), F.lit(1)), " ")
-
-
-def edit_distance(a: str, b: str, bound: int | None = None) -> int:
-    """Levenshtein distance; stops early once every path exceeds ``bound``."""
-    if a == b:
-        return 0
-    if len(a) < len(b):
-        a, b = b, a
-    prev = list(range(len(b) + 1))
-    for i, ca in enumerate(a, 1):
-        cur = [i]
-        best = i
-        for j, cb in enumerate(b, 1):
-            v = min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb))
-            cur.append(v)
-            best = min(best, v)
-        if bound is not None and best > bound:
-            return best
-        prev = cur
-    return prev[-1]
-
-
-def best_brand(name: str, brands: list[tuple[str, int]]) -> tuple[str | None, int | None]:
-    """``brands``: normalised brand and its token count."""
-    toks = normalise(name).split()
-    best: tuple[int, int, str] | None = None
-    for brand, k in brands:
-        runs = [" ".join(toks[i:i + k]) for i in range(len(toks) - k + 1)] if len(toks) >= k else [" ".join(toks)]
-        score = 0
-        for run in runs:
-            L = max(len(run), len(brand))
-            # the edit distance is at least the length difference
-            if L == 0 or 100 * (L - abs(len(run) - len(brand))) // L < score:
-                continue
-            e = edit_distance(run, brand)
-            score = max(score, 100 * (L - e) // L)
-        cand = (score, len(brand), brand)
-        if best is None or (cand[0], cand[1]) > (best[0], best[1]) or (
-                (cand[0], cand[1]) == (best[0], best[1]) and cand[2] < best[2]):
-            best = cand
-    return (best[2], best[0]) if best else (None, None)
-
-
-def fuzzy_match_brand(names: DataFrame, name_col: str, brands: DataFrame, brand_col: str,
-                      max_dictionary: int = MAX_DICTIONARY) -> DataFrame:
-    """``(name, brand, score)`` for each distinct non-null name."""
-    dictionary = brands.select(normalised(brand_col).alias("b")).where("b != ''").distinct()
-    n = dictionary.count()
-    if n > max_dictionary:
-        raise ValueError(f"brand dictionary has {n} entries, above the broadcast limit {max_dictionary}")
-    entries = sorted((r["b"], len(r["b"].split())) for r in dictionary.collect())
-    shared = names.sparkSession.sparkContext.broadcast(entries)
-    distinct = names.select(F.col(name_col).alias("name")).where("name IS NOT NULL").distinct()
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ents = shared.value
-        for pdf in batches:
-            res = [best_brand(x, ents) for x in pdf["name"]]
-            yield pd.DataFrame({"name": pdf["name"], "brand": [r[0] for r in res],
-                                "score": pd.array([r[1] for r in res], dtype="Int32")})
+from shelfmart.workspace import shared_dir
+
+
+def _tokens(c: str) -> Column:
+    return F.regexp_extract_all(F.lower(F.col(c)), F.lit("([a-z0-9]+)"), F.lit(1))
 
-    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("brand", T.StringType()),
-                           T.StructField("score", T.IntegerType())])
-    return distinct.mapInPandas(score, schema)
 
+def _runs(names: DataFrame, longest: int) -> DataFrame:
+    """``(name, run, k, whole)``: runs of up to ``longest`` tokens; a name without tokens is one empty run."""
+    runs = F.expr(f"""CASE WHEN size(tokens) = 0 THEN array(struct('' AS run, 0 AS k)) ELSE
+        flatten(transform(sequence(1, least(size(tokens), {longest})), k ->
+            transform(sequence(1, size(tokens) - k + 1), i -> struct(array_join(slice(tokens, i, k), ' ') AS run, k AS k)))) END""")
+    return (names.withColumn("tokens", _tokens("name")).select("name", F.size("tokens").alias("n"), F.explode(runs).alias("r"))
+            .select("name", "r.run", "r.k", (F.col("r.k") == F.col("n")).alias("whole")).distinct())
 
-def _ship_by_value() -> None:
-    import sys
 
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def _with_pairs(rows: DataFrame, text: str) -> DataFrame:
+    """Each row once per distinct pair of neighbouring characters, the ends counting as characters."""
+    padded = f"concat('^', {text}, '$')"
+    return rows.withColumn("pair", F.explode(F.expr(
+        f"array_distinct(transform(sequence(1, length({padded}) - 1), i -> substring({padded}, i, 2)))")))
 
 
-_ship_by_value()
+def _best(pairs: DataFrame) -> DataFrame:
+    """The best brand of each name among rows of a run and a brand that may be compared."""
+    comparable = (F.col("k") == F.col("brand_k")) | (F.col("whole") & (F.col("brand_k") > F.col("k")))
+    longer = F.greatest(F.length("run"), F.length("brand"))
+    score = F.floor(100 * (longer - F.levenshtein("run", "brand")) / longer).cast("int")
+    return (pairs.where(comparable).groupBy("name")
+            .agg(F.min(F.struct((-score).alias("s"), (-F.length("brand")).alias("l"), "brand")).alias("b"))
+            .select("name", "b.brand", (-F.col("b.s")).alias("score")))
+
+
+def fuzzy_match_brand(names: DataFrame, name_col: str, brands: DataFrame, brand_col: str) -> DataFrame:
+    """``(name, brand, score)`` for each distinct non-null name; both null without any brand."""
+    spark = names.sparkSession
+    shared_dir(spark)
+    tokens = _tokens(brand_col)
+    dictionary = brands.select(F.array_join(tokens, " ").alias("brand"), F.size(tokens).alias("brand_k")).where("brand != ''").distinct()
+    longest = dictionary.agg(F.max("brand_k")).first()[0]
+    distinct = names.select(F.col(name_col).alias("name")).where("name IS NOT NULL").distinct()
+    if longest is None:
+        return distinct.select("name", F.lit(None).cast("string").alias("brand"), F.lit(None).cast("int").alias("score"))
+
+    runs = _runs(distinct, longest)
+    exact = _best(runs.join(dictionary, F.col("run") == F.col("brand"))).checkpoint()
+    left = runs.join(exact, "name", "left_anti")
+    near = _best(_with_pairs(left, "run").join(_with_pairs(dictionary, "brand"), "pair")).where("score >= 50").checkpoint()
+    blocks = spark.sparkContext.defaultParallelism
+    unlike = left.join(near, "name", "left_anti").withColumn("block", F.pmod(F.xxhash64("name"), F.lit(blocks)).cast("int"))
+    every = dictionary.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return exact.unionByName(near).unionByName(_best(unlike.join(every, "block")))

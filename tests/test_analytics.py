@@ -8,7 +8,7 @@ import re
 
 import duckdb
 
-from shelfmart.operators.fuzzy import best_brand, normalise
+from shelfmart.operators.fuzzy import fuzzy_match_brand
 from shelfmart.operators.graph import connected_components
 from shelfmart.plans import analytics
 
@@ -48,7 +48,7 @@ def test_fuzzy_match_equals_brute_force(spark, sf001):
     con = duckdb.connect()
     names = [r[0] for r in con.execute(
         f"SELECT DISTINCT name FROM '{os.path.join(sf001, 'pharmacy_feed.parquet')}' WHERE name IS NOT NULL").fetchall()]
-    brands = sorted({normalise(r[0]) for r in con.execute(
+    brands = sorted({" ".join(re.findall(r"[a-z0-9]+", (r[0] or "").lower())) for r in con.execute(
         f"SELECT brand_name FROM '{os.path.join(sf001, 'brand_listings.parquet')}'").fetchall()} - {""})
 
     def lev(a, b):
@@ -72,18 +72,26 @@ def test_fuzzy_match_equals_brute_force(spark, sf001):
 
     got = {r.name: (r.brand, r.score) for r in analytics.fuzzy_match_brand(spark, sf001).collect()}
     assert got == {n: brute(n) for n in names}
-    assert best_brand("anything", []) == (None, None)
 
 
 def test_fuzzy_case_and_typos(spark):
-    from shelfmart.operators.fuzzy import fuzzy_match_brand
-
     # made-up names and brand menu
     names = spark.createDataFrame([("DOTIBO & SONS Cream",), ("Dotbo Sons Cream",), (None,)], "name string")
     brands = spark.createDataFrame([("Dotibo & Sons",), ("  ",), ("Dot",)], "brand_name string")
     got = {r.name: (r.brand, r.score) for r in fuzzy_match_brand(names, "name", brands, "brand_name").collect()}
     assert got["DOTIBO & SONS Cream"] == ("dotibo sons", 100)
     assert got["Dotbo Sons Cream"][0] == "dotibo sons" and got["Dotbo Sons Cream"][1] >= 90
+    nothing = fuzzy_match_brand(names, "name", brands.limit(0), "brand_name")
+    assert {tuple(r) for r in nothing.collect()} == {("DOTIBO & SONS Cream", None, None), ("Dotbo Sons Cream", None, None)}
+
+
+def test_fuzzy_large_dictionary_and_names_unlike_any_brand(spark):
+    # made-up names and brand menu
+    names = spark.createDataFrame([("brand59999 soap",), ("brxnd59999x soap",), ("zz",), ("***",)], "name string")
+    brands = spark.range(60_000).selectExpr("concat('Brand', id) AS b").unionByName(spark.createDataFrame([("one two three",)], "b string"))
+    got = {r.name: (r.brand, r.score) for r in fuzzy_match_brand(names, "name", brands, "b").collect()}
+    assert got == {"brand59999 soap": ("brand59999", 100), "brxnd59999x soap": ("brand59999", 81),
+                   "zz": ("one two three", 0), "***": ("one two three", 0)}
 
 
 def test_approx_distinct_within_bounds(spark, sf001):
