@@ -65,11 +65,14 @@ class PriceMart:
 
     ``base`` optionally names earlier runs' tables (``price_fact``,
     ``brand_dim``, ``category_dim``) that the mart reads in place, read-only,
-    beneath its own appended rows; nothing is copied.
+    beneath its own appended rows; nothing is copied. The calendar runs from
+    ``calendar_start`` up to ``calendar_end`` excluded.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None,
+                 calendar_start: str = marts.CALENDAR_START, calendar_end: str = marts.CALENDAR_END):
         self.spark = spark
+        self.calendar_span = (calendar_start, calendar_end)
         self.root = root.rstrip("/")
         self.base = dict(base or {})
 
@@ -129,8 +132,8 @@ class PriceMart:
         return f"{self.root}/_runs/{run_id or uuid.uuid4().hex[:12]}"
 
     # -------------------------------------------------------------- steps
-    def rebuild_calendar(self, start: str = "2020-01-01", end: str = "2024-12-01") -> DataFrame:
-        marts.dim_dates(marts.date_spine(self.spark, start, end)).write.mode("overwrite").parquet(
+    def rebuild_calendar(self) -> DataFrame:
+        marts.dim_dates(marts.date_spine(self.spark, *self.calendar_span)).write.mode("overwrite").parquet(
             self.path("calendar"))
         return self.calendar()
 
@@ -264,12 +267,13 @@ def daily_mart_refresh(spark: SparkSession, tables_dir: str, shop: str = "grid")
     return mart.facts().where(F.col("source") == shop)
 
 
-def check_stored_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_stored_mart(spark: SparkSession, tables_dir: str, calendar_start: str = marts.CALENDAR_START,
+                      calendar_end: str = marts.CALENDAR_END) -> DataFrame:
     """The seventeen checks per shop over the stored tables."""
     fact = read_table(spark, tables_dir, "price_fact")
     brand = read_table(spark, tables_dir, "brand_dim")
     category = read_table(spark, tables_dir, "category_dim")
-    cal = marts.dim_dates(marts.date_spine(spark))
+    cal = marts.dim_dates(marts.date_spine(spark, calendar_start, calendar_end))
     out = None
     for shop in ("grid", "api"):
         part = check_mart(fact.where(F.col("source") == shop), brand.where(F.col("source") == shop),

@@ -138,7 +138,11 @@ def backfill_prices(obs: DataFrame, since: dt.date | str | None = None) -> DataF
 
 # ---------------------------------------------------------------- calendar
 
-def date_spine(spark: SparkSession, start: str = "2020-01-01", end: str = "2024-12-01") -> DataFrame:
+#: first day of the calendar and the day after its last; facts outside fail the mart's checks
+CALENDAR_START, CALENDAR_END = "2020-01-01", "2024-12-01"
+
+
+def date_spine(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
     """One row per day from ``start`` up to ``end`` excluded."""
     s, e = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
     n = max(0, (e - s).days)
@@ -206,16 +210,11 @@ def backfill_fact_history(spark: SparkSession, tables_dir: str, since: str | Non
     return backfill_prices(observations(read_table(spark, tables_dir, "grid_feed"), GRID), since)
 
 
-def calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The calendar dimension: the default span, widened when the stored
-    price fact holds days outside it, so every fact day has its parent."""
-    days = read_table(spark, tables_dir, "price_fact").select(
-        F.date_from_unix_date(F.floor(F.col("date_id") / 86400).cast("int")).alias("d"))
-    span = days.agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
-    start, end = dt.date(2020, 1, 1), dt.date(2024, 12, 1)
-    if span.lo is not None:
-        start, end = min(start, span.lo), max(end, span.hi + dt.timedelta(days=1))
-    return dim_dates(date_spine(spark, start.isoformat(), end.isoformat()))
+def calendar(spark: SparkSession, tables_dir: str, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
+    """The calendar dimension from ``start`` up to ``end`` excluded, and how many stored facts each day has."""
+    facts = read_table(spark, tables_dir, "price_fact").groupBy("date_id").agg(F.count("*").alias("n_facts"))
+    days = dim_dates(date_spine(spark, start, end))
+    return days.join(facts, "date_id", "left").fillna(0, ["n_facts"])
 
 
 # ---------------------------------------------------------------- the same results in SQL (for tests)

@@ -4,7 +4,7 @@ resumes without duplicates, day-by-day loads equal one backfill."""
 from pyspark.sql import functions as F
 
 from shelfmart.plans import marts
-from shelfmart.plans.incremental import PriceMart, seeded_mart
+from shelfmart.plans.incremental import PriceMart, check_stored_mart, seeded_mart
 from shelfmart.shops import GRID
 from shelfmart.workspace import read_table
 
@@ -75,3 +75,17 @@ def test_second_grain(spark, tiny):
     staged = marts.stage_prices(marts.observations(feed, GRID), grain="second")
     assert staged.where(F.col("date_id") % 86400 != 0).count() > 0
     assert staged.select("dateid_url_hash").distinct().count() == staged.count()
+
+
+def test_one_calendar_for_the_dimension_and_the_checks(spark, sf001):
+    def outside(**span):
+        checks = check_stored_mart(spark, sf001, **span).where("column_name = 'date_id' AND check_name = 'relationships'")
+        return sum(r.failures for r in checks.collect())
+
+    facts = spark.read.parquet(f"{sf001}/price_fact.parquet").where("date_id % 86400 = 0")
+    last = facts.selectExpr("CAST(date_from_unix_date(CAST(max(date_id) div 86400 AS INT)) AS STRING) AS d").first().d
+    on_last = facts.where(f"date_id div 86400 = unix_date(DATE'{last}')").count()
+    assert on_last > 0  # facts keyed by a second within a day are outside any calendar
+    assert outside(calendar_end=last) == outside() + on_last
+    counted = marts.calendar(spark, sf001, end=last).agg({"n_facts": "sum"}).first()[0]
+    assert counted == facts.count() - on_last
