@@ -61,10 +61,11 @@ def document_shards(spark: SparkSession, tables_dir: str, n_shards: int = 40) ->
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
-#: the statistics that are compared within a language and source, with their least standard deviation
-SHAPES = {"word_length": 0.1, "symbol_share": 0.1, "repeated_lines": 0.1, "repeated_words": 0.1}
+#: the statistics that are compared within a language and source, with their least standard deviation: the spread
+#: of ordinary texts, or what chance makes of a root share in 100 words (0.05), and more where words repeat in runs
+SHAPES = {"word_length": 0.03, "symbol_share": 0.05, "repeated_lines": 0.05, "repeated_words": 0.1}
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-UNUSUAL = chi_square_quantile(1 - 1e-9, len(SHAPES))
+UNUSUAL = chi_square_quantile(0.9999, len(SHAPES))
 
 
 def unusual_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfmart.llm import byte_pairs, decontamination, near_duplicates, personal_data, quality, sharding, token_files, toxicity
+from shelfmart.llm import byte_pairs, decontamination, jobs, near_duplicates, personal_data, quality, sharding, token_files, toxicity
 from shelfmart.llm import statistics as stats
 from shelfmart.llm.files import open_file
 from shelfmart.llm.outliers import robust_distances
@@ -208,3 +208,13 @@ def test_far_rows_stand_out_in_their_group(spark):
     frame = spark.createDataFrame(rows, "id long, g string, x double, y double")
     got = {r.id: r.distance for r in robust_distances(frame, {"x": 0.01, "y": 0.01}, ["g"]).collect()}
     assert len(got) == 803 and got[1000] > 20 and np.median(list(got.values())) < 2
+
+
+def test_texts_with_many_symbols_are_unusual(spark, tmp_path):
+    ordinary = [words(i, 70) for i in range(300)]
+    ordinary[7] += "\n" + "\n".join(["one line that is found twice"] * 2)
+    tables = [" ".join(w + " |" * (k % 3 == 0) for k, w in enumerate(words(i, 70).split())) for i in range(300, 306)]  # made up for the test
+    rows = [(i, t, "en", "s") for i, t in enumerate(ordinary + tables)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r.kept for r in jobs.unusual_documents(spark, str(tmp_path)).collect()}
+    assert [i for i, kept in sorted(got.items()) if not kept] == list(range(300, 306))
