@@ -1,15 +1,16 @@
 """Toxic text, told apart by how well two dictionaries compress it.
 
 One zstandard dictionary holds the frequent words of ordinary text, the other
-those passages of toxic text that ordinary text lacks. Each window of a
+also the stems of toxic text that ordinary text lacks. Each window of a
 document (a word, or a piece of a very long one) is compressed with both; the
 bytes that the toxic dictionary saves over the ordinary one are counted per
 document, and a logistic curve fitted on the labels turns the counts into a
 probability.
 
 Windows are as short as a word so that equal windows are compressed once per
-worker. Every byte is first replaced by a fixed three-byte code: a few letters
-then outweigh the few bytes that a match itself costs.
+worker. Every byte is first replaced by a three-byte code of itself and the
+three bytes before it. A few letters then outweigh the few bytes that a match
+itself costs, and ordinary syllables do not add up to a toxic stem.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ WINDOW = 32
 GRAM = 6
 RUN = 4
 SAVED = np.array([2, 4, 6, 8, 12, 16])
-_CODES = np.random.default_rng(1).integers(0, 256, (256, 3), dtype=np.uint8)
+BEFORE = 3
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 _CACHED_WINDOWS = 400_000
 
 
@@ -46,7 +48,13 @@ def windows(text: str | None) -> list[str]:
 
 
 def _spread(text: str) -> bytes:
-    return _CODES[np.frombuffer(text.encode(), np.uint8)].tobytes()
+    data = np.frombuffer(bytes(BEFORE) + text.encode(), np.uint8).astype(np.uint64)
+    n = len(data) - BEFORE
+    codes = np.zeros(n, np.uint64)
+    for i in range(BEFORE + 1):
+        codes = (codes + data[i:i + n] + np.uint64(1)) * _STEP
+        codes ^= codes >> np.uint64(29)
+    return codes.astype("<u8").view(np.uint8).reshape(n, 8)[:, 3:6].tobytes()
 
 
 def _grams(window: str) -> set[str]:
@@ -54,6 +62,13 @@ def _grams(window: str) -> set[str]:
     return {padded[i:i + GRAM] for i in range(max(1, len(padded) - GRAM + 1))}
 
 
+def _stem(window: str, marked: set[str]) -> str:
+    """The part of a window from its first to its last marked run of letters."""
+    padded = " " + window
+    at = [i for i in range(max(1, len(padded) - GRAM + 1)) if padded[i:i + GRAM] in marked]
+    return padded[at[0]:at[-1] + GRAM].strip()
+
+
 def _content(words: Counter, size: int) -> bytes:
     """The most frequent words up to ``size`` coded bytes, the most frequent last."""
     kept, used = [], 0
@@ -63,7 +78,7 @@ def _content(words: Counter, size: int) -> bytes:
             break
         kept.append(coded)
         used += len(coded)
-    return b"".join(reversed(kept)) + _spread(" ")
+    return b"".join(reversed(kept)) + _spread(" " * 8)  # the last bytes of a dictionary are not searched
 
 
 def _compressor(content: bytes) -> zs.ZstdCompressor:
@@ -146,8 +161,9 @@ def fit(texts: list[str | None], toxic: np.ndarray, weights: np.ndarray,
         ordinary_size: int = 65_536, toxic_size: int = 16_384) -> CompressionClassifier:
     """Fit the dictionaries and the curve on labelled texts.
 
-    The toxic dictionary takes the words of toxic texts that hold a run of
-    letters significantly more frequent among toxic documents. Without texts
+    Runs of letters significantly more frequent among toxic documents are
+    marked. The ordinary dictionary takes the words without them, the toxic one
+    adds what is marked in the words of toxic texts. Without texts
     of both classes, or without such runs, every text scores the share of
     toxic rows.
     """
@@ -170,11 +186,16 @@ def fit(texts: list[str | None], toxic: np.ndarray, weights: np.ndarray,
         return seen >= 5 and (seen - expected) > 6 * math.sqrt(expected * (1 - share) * (1 - n_toxic / n) + 1e-9)
 
     marked = {g for g, seen in per_class[1].items() if significant(g, seen)}
-    telling = Counter({w: c for w, c in words[1].items() if not marked.isdisjoint(_grams(w))})
-    if not telling:
+    stems = Counter()
+    for w, c in words[1].items():
+        if not marked.isdisjoint(_grams(w)):
+            stems[_stem(w, marked)] += c
+    if not stems:
         return nothing
-    runs = frozenset(f" {w} "[i:i + RUN] for w in telling for i in range(len(w) + 3 - RUN))
-    model = CompressionClassifier(_content(words[0], ordinary_size), _content(telling, toxic_size), runs, prior=prior)
+    whole = [g if len(g) == GRAM else g + " " for g in marked]  # shorter ones are entire words
+    runs = frozenset(g[i:i + RUN] for g in whole for i in range(len(g) - RUN + 1))
+    ordinary = _content(Counter({w: c for w, c in words[0].items() if marked.isdisjoint(_grams(w))}), ordinary_size)
+    model = CompressionClassifier(ordinary, ordinary + _content(stems, toxic_size), runs, prior=prior)
     scorer = _Scorer(model)
     x = np.array([scorer.features(t) for t in texts])
     model.centre, model.scale = x.mean(0), x.std(0) + 1e-9

@@ -173,6 +173,20 @@ def test_toxic_words_are_learnt():
     assert toxicity._Scorer(toxicity.fit([], np.zeros(0), np.zeros(0))).scores(["x"])[0] == 0
 
 
+def test_toxic_stems_of_ordinary_syllables_are_learnt():
+    rng = np.random.default_rng(3)
+    syllables = ["ré", "eux", "tre", "aux", "que", "oi", "ment", "tion", "elle", "pa", "an", "le", "vi", "re", "ou", "ch"]
+
+    def text(stems: int) -> str:  # "réeux" stands for an insult, made up for the test
+        plain = ["".join(rng.choice(syllables, rng.integers(1, 5))).replace("réeux", "ré") for _ in range(200 - stems)]
+        return " ".join(rng.permutation([*plain, *("réeux" + x for x in rng.choice(syllables, stems))]))
+
+    ordinary, toxic = [text(0) for _ in range(300)], [text(3) for _ in range(90)]
+    model = toxicity.fit(ordinary[:200] + toxic[:50], np.array([0] * 200 + [1] * 50), np.ones(250))
+    score = toxicity._Scorer(model).scores
+    assert (score(toxic[50:]) > 0.7).mean() > 0.9 and (score(ordinary[200:]) < 0.7).mean() > 0.95
+
+
 def test_trees_separate_what_one_statistic_cannot():
     x = np.random.default_rng(0).random((2000, 3))
     y = (x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)
