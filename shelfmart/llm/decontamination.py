@@ -60,20 +60,19 @@ def _windows(batches):
 def _finder(bitmap: np.ndarray, lengths: list[int]):
     """Reads texts for shingles that the bitmap of benchmark shingles may hold."""
 
-    def find(batches):
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                codes, places, found = _word_codes(text), [], []
-                for length in lengths:
-                    all_codes = _shingle_codes(codes, length)
-                    bit = all_codes >> np.uint64(64 - BITS)
-                    at = np.flatnonzero(bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
-                    places.append(at)
-                    found.append(all_codes[at].view(np.int64))
-                rows.append((len(codes), np.concatenate(places or [[]]).astype(np.int64), np.concatenate(found or [[]]).astype(np.int64)))
-            out = pd.DataFrame(rows, columns=["n_words", "places", "codes"])
-            yield pd.concat([batch[["doc_id"]].reset_index(drop=True), out], axis=1)
+    @F.pandas_udf("n_words long, places array<long>, codes array<long>")
+    def find(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            codes, places, found = _word_codes(text), [], []
+            for length in lengths:
+                all_codes = _shingle_codes(codes, length)
+                bit = all_codes >> np.uint64(64 - BITS)
+                at = np.flatnonzero(bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+                places.append(at)
+                found.append(all_codes[at].view(np.int64))
+            rows.append((len(codes), np.concatenate(places or [[]]).astype(np.int64), np.concatenate(found or [[]]).astype(np.int64)))
+        return pd.DataFrame(rows, columns=["n_words", "places", "codes"])
 
     return find
 
@@ -95,47 +94,47 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``n_hit`` counts the words inside any occurrence of a benchmark window,
     ``item_ids`` lists the items with such windows as text in text order. Null
     texts have no words; items without an id hit words but are not listed.
+    Every row counts by itself, also where ``doc_id`` is null or occurs again.
     """
     spark = docs.sparkSession
     home = new_workspace(spark, "benchmark-overlap")
-    kinds = {t: frame.schema[t].dataType.simpleString() for t, frame in (("doc_id", docs), ("item_id", benchmark))}
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").repartition(8)
     items.mapInPandas(_windows, "item_id string, window long, length int, offset int, code long").write.parquet(f"{home}/windows")
     windows = spark.read.parquet(f"{home}/windows")
     shingles = windows.select("window", "length", "offset", "code").distinct()
     lengths = [r[0] for r in windows.select(F.least("length", F.lit(SHINGLE))).distinct().collect()]
     finder = _finder(_bitmap(windows), sorted(lengths))
-    docs.select("doc_id", "text").mapInPandas(
-        finder, f"doc_id {kinds['doc_id']}, n_words long, places array<long>, codes array<long>").write.parquet(f"{home}/found")
+    docs.select("doc_id", finder("text").alias("f")).select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "f.*").write.parquet(f"{home}/found")
     found = spark.read.parquet(f"{home}/found")
     places = (found.filter(F.size("codes") > 0)
-              .select("doc_id", "n_words", F.explode(F.arrays_zip("places", "codes")).alias("p"))
-              .select("doc_id", "n_words", F.col("p.places").alias("place"), F.col("p.codes").alias("code")))
+              .select("row", "n_words", F.explode(F.arrays_zip("places", "codes")).alias("p"))
+              .select("row", "n_words", F.col("p.places").alias("place"), F.col("p.codes").alias("code")))
 
     # the rarest shingle over all documents; one that never occurs rules its window out
     counts = places.groupBy("code").count()
     ranked = shingles.join(counts, "code", "left").withColumn("count", F.coalesce("count", F.lit(0)))
     rarest = ranked.groupBy("window", "length").agg(F.min(F.struct("count", "code", "offset")).alias("r")).filter("r.count > 0")
     starts = (places.join(rarest.select("window", "length", F.col("r.code").alias("code"), F.col("r.offset").alias("offset")), "code")
-              .select("doc_id", "window", "length", "n_words", (F.col("place") - F.col("offset")).alias("start"))
+              .select("row", "window", "length", "n_words", (F.col("place") - F.col("offset")).alias("start"))
               .filter("start >= 0 AND start + length <= n_words").drop("n_words"))
     wanted = (starts.join(shingles.select("window", "offset", "code"), "window")
-              .select("doc_id", "window", "length", "start", "code", (F.col("start") + F.col("offset")).alias("place")))
-    hits = (wanted.join(places.select("doc_id", "place", "code"), ["doc_id", "place", "code"])
-            .groupBy("doc_id", "window", "length", "start").count()
+              .select("row", "window", "length", "start", "code", (F.col("start") + F.col("offset")).alias("place")))
+    hits = (wanted.join(places.select("row", "place", "code"), ["row", "place", "code"])
+            .groupBy("row", "window", "length", "start").count()
             .filter(F.col("count") == F.col("length") - F.least("length", F.lit(SHINGLE)) + 1))
     hits.write.parquet(f"{home}/hits")
     hits = spark.read.parquet(f"{home}/hits")
 
-    before = Window.partitionBy("doc_id").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("row").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("start") + F.col("length")
-    covered = (hits.select("doc_id", "start", "length").distinct()
+    covered = (hits.select("row", "start", "length").distinct()
                .withColumn("reached", F.coalesce(F.max(end).over(before), F.lit(0)))
-               .groupBy("doc_id").agg(F.sum(F.greatest(F.lit(0), end - F.greatest("start", "reached"))).alias("n_hit")))
+               .groupBy("row").agg(F.sum(F.greatest(F.lit(0), end - F.greatest("start", "reached"))).alias("n_hit")))
     names = windows.select("window", "item_id").filter("item_id IS NOT NULL").distinct()
-    listed = (hits.select("doc_id", "window").distinct().join(names, "window")
-              .groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids")))
-    return (found.select("doc_id", "n_words").join(covered, "doc_id", "left").join(listed, "doc_id", "left")
+    listed = (hits.select("row", "window").distinct().join(names, "window")
+              .groupBy("row").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids")))
+    return (found.select("row", "doc_id", "n_words").join(covered, "row", "left").join(listed, "row", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
             .withColumn("n_items", F.size("item_ids").cast("long")))
@@ -143,5 +142,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark window."""
-    hit = benchmark_overlap(docs, benchmark).filter("n_hit > 0").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti")
+    digest = F.sha2("text", 256)  # a text decides alone, whatever its id
+    found = benchmark_overlap(docs.select(digest.alias("doc_id"), "text"), benchmark)
+    hit = found.filter("n_hit > 0").select(F.col("doc_id").alias("_digest"))
+    return docs.withColumn("_digest", digest).join(hit, "_digest", "left_anti").drop("_digest")

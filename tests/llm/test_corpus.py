@@ -70,6 +70,18 @@ def test_benchmark_overlap_against_brute_force(spark, docs):
     assert decontamination.drop_contaminated(docs, nothing).count() == docs.count()
 
 
+def test_benchmark_passages_in_repeated_rows_and_without_an_id(spark):
+    item = words(4, 30)
+    rows = [(1, item), (1, item), (None, item), (None, words(5, 40)), (2, "a " + item), (2, words(6, 40)), (2**60 + 1, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = [(r.doc_id, r.n_hit) for r in decontamination.benchmark_overlap(docs, benchmark).collect()]
+    assert sorted(got, key=str) == sorted([(1, 30), (1, 30), (None, 30), (None, 0), (2, 30), (2, 0), (2**60 + 1, 0)], key=str)
+    kept = decontamination.drop_contaminated(docs, benchmark)
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {rows[3], rows[5], rows[6]}
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "é" * 600
     pages = [(1, "http://a/ b", big), (2, None, big), (3, "http://c", "small"), (4, "http://d", "small"), (5, "http://e", None), (6, "f", big)]
