@@ -267,6 +267,16 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each class, that with the smallest ``doc_id``; rows without an id stay."""
-    copies = near_duplicate_classes(docs.filter("doc_id IS NOT NULL")).filter("doc_id != class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """One document of each class, that with the smallest ``doc_id``.
+
+    Rows are told apart by a stored number of their own, so ids may be null or
+    occur again; a row without an id is kept only where its class has no other.
+    """
+    path = new_workspace(docs.sparkSession, "numbered-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    classes = near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = (rows.select("_row", "doc_id").join(classes.withColumnRenamed("doc_id", "_row"), "_row")
+            .groupBy("class_id").agg(F.min(order)["_row"].alias("_row")).select("_row"))
+    return rows.join(kept, "_row", "left_semi").drop("_row")

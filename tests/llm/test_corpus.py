@@ -47,6 +47,13 @@ def test_near_duplicates_and_what_is_kept(docs):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_one_row_is_kept_of_copies_with_equal_or_missing_ids(spark):
+    a, b, c, d = (words(i, 60) for i in range(20, 24))
+    rows = [(1, a), (1, a), (None, a), (None, b), (None, b), (3, c), (2, c), (3, d)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (None, b), (2, c), (3, d)], key=str)
+
+
 def test_signatures_estimate_weighted_jaccard():
     rng, errors = np.random.default_rng(0), []
     for _ in range(60):
