@@ -67,7 +67,7 @@ def certain_spans(text: str | None) -> list[Span]:
 
 
 _LOOSE = {
-    "secret": re.compile(r"(?<![\w+/=-])[A-Za-z0-9_+/=-]{20,200}+(?![\w+/=-])"),
+    "secret": re.compile(r"(?<![\w+/=-])[A-Za-z0-9_+/=-]{20,}+(?![\w+/=-])"),
     "phone": re.compile(r"(?<![\w+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\w-])"),
     "card": re.compile(r"(?<![\w.-])[0-9]{13,19}+(?![\w-])"),
 }

@@ -180,6 +180,16 @@ def test_secrets_are_learnt_from_votes(spark):
     assert clean == ['set token = "[secret]" now'] * 40 + ["plain words", None, ""]
 
 
+def test_long_secrets_are_found_whole(spark):
+    # keys made up for the test, the last as long as a token's signature
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(40)]
+    keys.append(base64.urlsafe_b64encode(b"".join(hashlib.sha512(bytes([i])).digest() for i in range(4))).decode().rstrip("="))
+    assert len(keys[-1]) == 342
+    rows = spark.createDataFrame([(i, f'set token = "{k}" now') for i, k in enumerate(keys)], "doc_id long, text string")
+    clean = personal_data.redact_texts(rows, personal_data.train_spans(rows))
+    assert [r.text for r in clean.collect()] == ['set token = "[secret]" now'] * 41
+
+
 def test_toxic_words_are_learnt():
     rng = np.random.default_rng(0)
     ordinary = [words(i, 80) for i in range(100, 300)]
