@@ -17,8 +17,10 @@ from shelfmart.llm.decontamination import benchmark_overlap
 from shelfmart.llm.near_duplicates import near_duplicate_classes
 from shelfmart.llm.outliers import chi_square_quantile, robust_distances
 from shelfmart.llm.personal_data import find_spans, train_spans
+from shelfmart.llm.pivot_clusters import pivot_clusters
 from shelfmart.llm.quality import quality_score, train_quality
 from shelfmart.llm.sharding import number_within_shards, shard_of
+from shelfmart.llm.shingle_join import shingle_components
 from shelfmart.llm.statistics import base_counts
 from shelfmart.llm.token_files import read_token_files, write_token_files
 from shelfmart.llm.toxicity import toxicity_score, train_toxicity
@@ -94,6 +96,18 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, tables_dir, "documents"))
 
 
+def alike_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents share nearly all runs of three words, directly or through others?"""
+    return shingle_components(read_table(spark, tables_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all embeddings around eight centroids, in whole numbers."""
+    found = pivot_clusters(read_table(spark, tables_dir, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"))
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store all web pages as WARC records, equal ones once, and read every record back."""
     folder = new_workspace(spark, "web-archives")
