@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.llm.hashing import WORD_CODES, mix
+from shelfmart.llm.key_filter import possible_rows
 from shelfmart.operators.graph import connected_components
 from shelfmart.workspace import new_workspace
 
@@ -128,15 +129,19 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
 
 
 def _can_link(p: str, q: str) -> Column:
-    """Is the entry early enough in both sets for it to be the first that they share, and are their bits alike enough?"""
-    sizes = F.col(f"{p}.size") + F.col(f"{q}.size")
-    left = F.least(F.col(f"{p}.size") - F.col(f"{p}.place"), F.col(f"{q}.size") - F.col(f"{q}.place"))
+    """Are the bits of two sets alike enough?"""
     unlike = sum((F.bit_count(F.col(f"{p}.{k}").bitwiseXOR(F.col(f"{q}.{k}"))) for k in PARITY), F.lit(0))
-    return ((100 + PERCENT) * left >= PERCENT * sizes) & ((100 + PERCENT) * unlike <= (100 - PERCENT) * sizes)
+    return (100 + PERCENT) * unlike <= (100 - PERCENT) * (F.col(f"{p}.size") + F.col(f"{q}.size"))
+
+
+def _early_enough(p: str, q: str) -> Column:
+    """Is the entry early enough in both sets for it to be the first that they share?"""
+    left = F.least(F.col(f"{p}.size") - F.col(f"{p}.place"), F.col(f"{q}.size") - F.col(f"{q}.place"))
+    return (100 + PERCENT) * left >= PERCENT * (F.col(f"{p}.size") + F.col(f"{q}.size"))
 
 
 def _size_class(size: Column) -> Column:
-    return F.floor(F.log(size) / 0.02)
+    return F.floor(F.log(size) / np.log(100 / PERCENT))
 
 
 def _linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -184,12 +189,10 @@ def shingle_components(docs: DataFrame) -> DataFrame:
         .withColumn("row", F.monotonically_increasing_id()), "sketches")
     # equal sets are one node
     nodes = stored(sketches.groupBy("digest").agg(F.min("row").alias("node")), "nodes")
-    about = ["node", "size", "own", *PARITY]
     marks = sketches.withColumnRenamed("row", "node").join(nodes.select("node"), "node", "left_semi").select(
-        *about, F.explode(F.arrays_zip("entries", "places")).alias("e")).select(
-        *about, F.col("e.entries").alias("entry"), F.col("e.places").alias("place"))
-    shared = (marks.groupBy("entry").agg(F.count("*").alias("n"), F.min(F.struct("own", "node", "size", "place", *PARITY)).alias("leader"))
-              .filter("n > 1").drop("n"))
+        "node", "size", "own", F.explode(F.arrays_zip("entries", "places")).alias("e")).select(
+        "node", "size", "own", F.col("e.entries").alias("entry"), F.col("e.places").alias("place"))
+    shared = marks.groupBy("entry").count().filter("count > 1").select("entry")
     members = stored(marks.join(shared, "entry"), "members")
 
     def to_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -202,32 +205,37 @@ def shingle_components(docs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
         rows = sketches.join(wanted, "row", "left_semi").select(F.col("row").alias("node"), "doc_id", "text_key")
         same = [docs["doc_id"].eqNullSafe(rows["doc_id"]), docs["text_key"].eqNullSafe(rows["text_key"])]
-        sets = stored(docs.join(rows, same).select("node", "text").dropDuplicates(["node"]).mapInPandas(
+        sets = stored(possible_rows(docs, "text_key", rows).join(rows, same).select("node", "text").dropDuplicates(["node"]).mapInPandas(
             to_sets, "node long, codes binary"), f"{name}-sets")
         left = sets.select(F.col("node").alias("a"), F.col("codes").alias("set_a"))
         right = sets.select(F.col("node").alias("b"), F.col("codes").alias("set_b"))
         return stored(pairs.join(right, "b").join(left, "a").mapInPandas(_linked, "a long, b long"), name)
 
-    led = members.alias("m").filter((F.col("leader.node") != F.col("node")) & _can_link("m", "leader"))
-    first = links(led.groupBy("node").agg(F.min("leader")["node"].alias("a")).select("a", F.col("node").alias("b")), "first-links")
+    # every document meets one leader
+    heads = members.groupBy("entry").agg(F.min(F.struct("own", "node", "size", "place")).alias("leader"))
+    led = members.alias("m").join(heads, "entry").filter((F.col("leader.node") != F.col("node")) & _early_enough("m", "leader"))
+    bits = sketches.select(F.col("row").alias("node"), "size", *PARITY)
+    pairs = led.groupBy("node").agg(F.min("leader")["node"].alias("a")).withColumnRenamed("node", "b")
+    first = links(pairs.join(bits.alias("p"), F.col("p.node") == F.col("a")).join(bits.alias("q"), F.col("q.node") == F.col("b"))
+                  .filter(_can_link("p", "q")).select("a", "b"), "first-links")
     roots = stored(connected_components(first), "first-roots")
 
-    # who is outside the main component of an entry meets the others there, the larger looking for the smaller by size
-    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    main = (placed.groupBy("entry", "root").count().groupBy("entry")
-            .agg(F.count("*").alias("roots"), F.max(F.struct("count", "root"))["root"].alias("main")).filter("roots > 1"))
-    mixed = placed.join(main, "entry").withColumn("stray", F.col("root") != F.col("main"))
+    # then those not linked with an entry's leader meet all others there, the larger set looking for the smaller
+    about = (bits.drop("size").join(roots, "node", "left").join(first.select(F.col("a").alias("led_by"), F.col("b").alias("node")), "node", "left")
+             .select("node", F.coalesce("root", "node").alias("root"), F.coalesce("led_by", "node").alias("led_by"), *PARITY))
+    placed = members.drop("own").join(about, "node").join(heads.select("entry", F.col("leader.node").alias("leader")), "entry").withColumn(
+        "stray", (F.col("led_by") != F.col("leader")) & (F.col("node") != F.col("leader"))).drop("led_by", "leader")
     room = F.floor(((100 + PERCENT) * (F.col("size") - F.col("place")) - PERCENT * F.col("size")) / PERCENT)
     least, most = F.ceil(F.col("size") * PERCENT / 100), F.least(F.col("size"), room)
-    larger = mixed.filter(most >= least).withColumn("near_size", F.explode(F.sequence(_size_class(least), _size_class(most))))
-    smaller = mixed.withColumn("near_size", _size_class(F.col("size")))
-
-    def meet(p: DataFrame, q: DataFrame) -> DataFrame:
-        same = [F.col(f"p.{k}") == F.col(f"q.{k}") for k in ("entry", "near_size")]
-        return (p.alias("p").join(q.alias("q"), [*same, F.col("p.root") != F.col("q.root"), F.col("p.size") >= F.col("q.size"), _can_link("p", "q")])
-                .select(F.least("p.node", "q.node").alias("a"), F.greatest("p.node", "q.node").alias("b")))
-
-    others = meet(larger.filter("stray"), smaller).unionByName(meet(larger.filter("NOT stray"), smaller.filter("stray")))
+    larger = placed.filter(most >= least).withColumn("side", (~F.col("stray")).cast("int")).withColumn(
+        "near_size", F.explode(F.sequence(_size_class(least), _size_class(most))))
+    smaller = placed.filter((100 + PERCENT) * (F.col("size") - F.col("place")) >= 2 * PERCENT * F.col("size")).withColumn(
+        "side", F.explode(F.when(F.col("stray"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))).withColumn(
+        "near_size", _size_class(F.col("size")))
+    others = larger.drop("stray").alias("p").join(smaller.drop("stray").alias("q"), [
+        *[F.col(f"p.{k}") == F.col(f"q.{k}") for k in ("entry", "near_size", "side")], F.col("p.root") != F.col("q.root"),
+        F.col("p.size") >= F.col("q.size"), _early_enough("p", "q"), _can_link("p", "q")]).select(
+        F.least("p.node", "q.node").alias("a"), F.greatest("p.node", "q.node").alias("b"))
     roots = stored(connected_components(first.unionByName(links(others, "other-links"))), "roots")
 
     named = nodes.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))

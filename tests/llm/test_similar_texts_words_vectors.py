@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from shelfmart.llm import pivot_clusters as clusters
 from shelfmart.llm import shingle_join as join
 from shelfmart.llm import spelling_variants as spelling
+from shelfmart.llm.key_filter import possible_rows
 
 CLASHES = "lang string, node string, entry string, root string, size string"
 
@@ -52,6 +53,12 @@ def test_parity_bits_differ_in_no_more_than_the_shingles():
     assert 0 < sum(int(x).bit_count() for x in unlike.view(np.uint64)) <= 30
 
 
+def test_possible_rows_lose_no_wanted_key(spark):
+    rows = spark.range(200_000).selectExpr("id", "xxhash64(id) AS key")
+    kept = {r.id for r in possible_rows(rows, "key", rows.filter("id % 100 = 7")).collect()}
+    assert kept >= set(range(7, 200_000, 100)) and len(kept) < 2200
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     """A large group of near copies, chains, exact copies, tiny, empty and very long texts, repeated rows."""
