@@ -1,7 +1,8 @@
-"""Run one job over a tables folder and write its result as Parquet.
+"""Run one job over a tables folder and write its result as Parquet, or bring a lasting mart up to date.
 
     python -m shelfmart fact_grid_prices /data/tables /data/out/fact_grid_prices
     python -m shelfmart --list
+    python -m shelfmart nightly /data/feeds /data/mart --shop grid api --first 2024-05-01 --last 2024-05-31
 """
 
 from __future__ import annotations
@@ -10,12 +11,36 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from shelfmart.plans.nightly import run_nights
 from shelfmart.plans.registry import JOBS
 from shelfmart.workspace import with_recommended_conf
 
 
+def nightly(argv: list[str]) -> int:
+    """Take the feed dates that the mart lacks into it and print the checks that fail."""
+    parser = argparse.ArgumentParser(prog="python -m shelfmart nightly", description=nightly.__doc__)
+    parser.add_argument("feeds", help="folder holding <shop>_feed.parquet, or JSON feed files in a folder per shop")
+    parser.add_argument("root", help="folder of the mart; made if it doesn't exist")
+    parser.add_argument("--shop", nargs="+", choices=["grid", "api"], default=["grid", "api"])
+    parser.add_argument("--first", help="first feed date, yyyy-mm-dd (default: all)")
+    parser.add_argument("--last", help="last feed date, yyyy-mm-dd (default: all)")
+    args = parser.parse_args(argv)
+    spark = with_recommended_conf(SparkSession.builder.appName("shelfmart-nightly")).getOrCreate()
+    mart = run_nights(spark, args.feeds, args.root, args.shop, args.first, args.last)
+    for shop in args.shop:
+        failed = mart.check(shop).where("failures > 0").collect()
+        print(f"{shop}: {mart.finished_nights().where(F.col('source') == shop).count()} nights, {len(failed)} of 17 checks fail")
+        for r in failed:
+            print(f"  {r.table_name}.{r.column_name} {r.check_name}: {r.failures}")
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["nightly"]:
+        return nightly(argv[1:])
     parser = argparse.ArgumentParser(prog="python -m shelfmart", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet inputs")

@@ -139,7 +139,11 @@ class PriceMart:
 
     def append_brands(self, shop: str, obs: DataFrame, run_id: str | None = None) -> DataFrame:
         """Append brands first seen on the shop's latest day; return them."""
-        cand = marts.distinct_brands(obs).withColumn("source", F.lit(shop))
+        return self.add_brands(shop, marts.distinct_brands(obs), run_id)
+
+    def add_brands(self, shop: str, brands: DataFrame, run_id: str | None = None) -> DataFrame:
+        """Append the brands (``brand_hash, brand``) that the shop lacks; return them."""
+        cand = brands.withColumn("source", F.lit(shop))
         stored = self.brands().where(F.col("source") == shop)
         new = anti_join_new_keys(cand, stored, ["source", "brand_hash"])
         staged = f"{self._run_dir(run_id)}/brand_dim_{shop}"
@@ -150,7 +154,11 @@ class PriceMart:
 
     def append_categories(self, shop: str, obs: DataFrame, run_id: str | None = None) -> DataFrame:
         """Append category paths first seen on the shop's latest day; return them."""
-        cand = marts.distinct_categories(obs).withColumn("source", F.lit(shop))
+        return self.add_categories(shop, marts.distinct_categories(obs), run_id)
+
+    def add_categories(self, shop: str, categories: DataFrame, run_id: str | None = None) -> DataFrame:
+        """Append the category paths, with their hash and levels, that the shop lacks; return them."""
+        cand = categories.withColumn("source", F.lit(shop))
         stored = self.categories().where(F.col("source") == shop)
         new = anti_join_new_keys(cand, stored, ["source", "category_hash"])
         staged = f"{self._run_dir(run_id)}/category_dim_{shop}"

@@ -8,6 +8,7 @@ one newest row per key (``stage_prices``) -> brand and category members
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +34,14 @@ NEWEST_FIRST = [
 ]
 
 
-def observations(feed: DataFrame, shop: ShopSpec) -> DataFrame:
-    """The columns the mart needs from a shop's feed, parsed.
+def observations(feed: DataFrame, shop: ShopSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns the mart needs from a shop's feed, parsed, and those to ``keep`` as they are.
 
     Rows whose ``created_at`` does not parse are dropped.  ``category`` is
     the shop's category column (the full path for the API shop).
     """
     return feed.select(
+        *keep,
         parse_timestamp("created_at").alias("created_at"),
         F.col("item_url"),
         parse_price("price", shop.price_rule).alias("price"),
@@ -108,7 +110,12 @@ def latest_day_members(obs: DataFrame) -> DataFrame:
 
 def distinct_brands(obs: DataFrame) -> DataFrame:
     """Distinct trimmed brands of the latest day, case kept, with MD5 keys."""
-    brands = latest_day_members(obs).select(F.trim("brand").alias("brand")).where("brand IS NOT NULL")
+    return brand_members(latest_day_members(obs))
+
+
+def brand_members(rows: DataFrame) -> DataFrame:
+    """Distinct trimmed brands of the rows given, case kept, with MD5 keys."""
+    brands = rows.select(F.trim("brand").alias("brand")).where("brand IS NOT NULL")
     return brands.distinct().select(F.md5("brand").alias("brand_hash"), "brand")
 
 
@@ -120,7 +127,12 @@ def split_levels(path_col: str = "category", levels: int = 5) -> list:
 
 def distinct_categories(obs: DataFrame) -> DataFrame:
     """Distinct trimmed category paths of the latest day with five levels."""
-    paths = latest_day_members(obs).select(F.trim("category").alias("category")).where(
+    return category_members(latest_day_members(obs))
+
+
+def category_members(rows: DataFrame) -> DataFrame:
+    """Distinct trimmed category paths of the rows given, with MD5 keys and five levels."""
+    paths = rows.select(F.trim("category").alias("category")).where(
         "category IS NOT NULL")
     return paths.distinct().select(
         F.md5("category").alias("category_hash"), "category", *split_levels("category"))

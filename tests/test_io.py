@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfmart.plans.staging import STAGED_SCHEMAS, restage_day, stage_feed, stage_to
 from shelfmart.shops import GRID
 from shelfmart.sources import jdbc
-from shelfmart.sources.feeds import read_json_feed, write_json_feed
+from shelfmart.sources.feeds import read_json_feed, split_records, write_json_feed
 from shelfmart.sources.parquet import read_staged, sink_parquet, sink_parquet_partitioned
 from shelfmart.workspace import new_workspace, read_table
 
@@ -25,12 +25,16 @@ def test_json_feed_quarantine(spark, tmp_path):
     # made-up damaged feed files
     (arrays / "20240101-000.json").write_text(
         '[{"created_at": "2024-01-01 01:00:00", "sku": "A", "item_url": "u1", "extra": 1}, 5, {"sku": "B"}]')
-    (arrays / "20240102-000.json").write_text('[{"sku": "C"}, {"sku": ')
+    (arrays / "20240102-000.json").write_text('[{"sku": "C"},\n {"sku": ,\n {"sku": "D, {x}"}, {"sku": "cut')
+    (arrays / "20240103-000.json").write_text("")
     recs, bad = read_json_feed(spark, str(arrays), GRID.feed_schema, multi_line=True)
     assert sorted((r.file_name, r.sku) for r in recs.collect()) == [("20240101-000.json", "A"),
-                                                                    ("20240101-000.json", "B")]
+                                                                    ("20240101-000.json", "B"),
+                                                                    ("20240102-000.json", "C"),
+                                                                    ("20240102-000.json", "D, {x}")]
     assert sorted((r.file_name, r.raw[:8]) for r in bad.collect()) == [("20240101-000.json", "5"),
-                                                                       ("20240102-000.json", '[{"sku":')]
+                                                                       ("20240102-000.json", '{"sku":'),
+                                                                       ("20240102-000.json", '{"sku": ')]
     lines = tmp_path / "lines"
     lines.mkdir()
     (lines / "20240103-000.json").write_text('{"sku": "D"}\n{"sku": \n\n"text"\n')
@@ -38,6 +42,15 @@ def test_json_feed_quarantine(spark, tmp_path):
     assert [r.sku for r in recs.collect()] == ["D"] and bad.count() == 2
 
 
+def test_records_of_broken_arrays():
+    # made-up damage: a cut record, an open text value, a bare word, text that looks like a record, nested values
+    odd = r'"a, {\"sku\": 1}"'
+    text = '[{"a": 1}, {"b": {"c": [2, 3]}}, {"name": "open, {"x": 1}\n, oops, {"name": ' + odd + '}, 7, "t"'
+    assert split_records(text) == ['{"a": 1}', '{"b": {"c": [2, 3]}}', '{"name": "open', '{"x": 1}', "oops", '{"name": ' + odd + "}", "7", '"t"']
+    assert split_records("") == split_records("[]") == split_records("[ , ]") == []
+    assert split_records('{"a": ' * 3000) == ['{"a": ' * 2999 + '{"a":']
+
+
 def test_feed_export_caps_and_reads_back(spark, tmp_path):
     rows = spark.range(2500).select(
         F.lit("grid").alias("source"), F.lit("2024-01-05").cast("date").alias("scrape_date"),
