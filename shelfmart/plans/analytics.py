@@ -14,6 +14,7 @@ from shelfmart.operators import brand_model, history
 from shelfmart.operators.dedupe import pick_one
 from shelfmart.operators.fuzzy import fuzzy_match_brand as match_names
 from shelfmart.operators.graph import connected_components
+from shelfmart.operators.product_match import match_products
 from shelfmart.operators.validation import validate_grid_rows
 from shelfmart.plans.spells import SpellHistory
 from shelfmart.plans.staging import stage_to
@@ -366,24 +367,16 @@ def price_forecast_next_day(spark: SparkSession, tables_dir: str, alpha: float =
                       F.round("ewma_price", 2).alias("ewma_price"), "n_days", "backtest_mae")
 
 
-def name_key(c: str) -> F.Column:
-    """Shop-independent product name: lower-case ASCII letters and digits
-    as space-separated tokens."""
-    return F.array_join(F.regexp_extract_all(F.lower(F.trim(F.col(c))), F.lit("([a-z0-9]+)"), F.lit(1)), " ")
-
-
 def cross_shop_product_match(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Assign every listing of the four shops a ``match_key``: listings
-    whose normalised names agree are one product.  Each listing maps to its
-    key (no pairs are generated), ``n_shops`` says how many shops list it."""
+    """Assign every listing of the four shops a ``match_key``: listings whose
+    names mean the same product share it.  ``n_shops`` says how many shops
+    list the product.  Listings without a name stay alone."""
     out = None
     for shop in FOUR_SHOPS:
         feed = read_table(spark, tables_dir, FEED_TABLES[shop])
-        part = feed.select(F.lit(shop).alias("source"), url_key("item_url").alias("url"), "name").where(
-            "url IS NOT NULL AND name IS NOT NULL")
+        part = feed.select(F.lit(shop).alias("source"), url_key("item_url").alias("url"), "name").where("url IS NOT NULL")
         out = part if out is None else out.unionByName(part)
-    listings = pick_one(out.withColumn("key", name_key("name")).where("key != ''"),
-                        ["source", "url"], [("name", False, True)])
-    keyed = listings.withColumn("match_key", F.md5("key"))
-    shops = keyed.groupBy("match_key").agg(F.countDistinct("source").alias("n_shops"))
-    return keyed.join(shops, "match_key").select("source", "url", "name", "match_key", "n_shops")
+    listings = pick_one(out, ["source", "url"], [("name", False, True)])
+    keyed = match_products(listings.withColumn("id", F.concat("source", F.lit(" "), "url")), "id")
+    shops = keyed.groupBy("product_key").agg(F.countDistinct("source").alias("n_shops"))
+    return keyed.join(shops, "product_key").select("source", "url", "name", F.md5("product_key").alias("match_key"), "n_shops")

@@ -199,13 +199,12 @@ class PriceMart:
 
     def check(self, shop: str) -> DataFrame:
         """The seventeen integrity checks of the shop's mart."""
-        return check_mart(
-            self.facts().where(F.col("source") == shop),
-            self.brands().where(F.col("source") == shop),
-            self.categories().where(F.col("source") == shop),
-            self.calendar(),
-            shop,
-        )
+        return self.check_against(shop, self.calendar())
+
+    def check_against(self, shop: str, calendar: DataFrame) -> DataFrame:
+        """The checks of the shop's tables against a calendar that the mart itself may lack."""
+        tables = [table.where(F.col("source") == shop) for table in (self.facts(), self.brands(), self.categories())]
+        return check_mart(*tables, calendar, shop)
 
     def refresh(self, shop: str, feed: DataFrame, run_id: str | None = None) -> dict[str, DataFrame]:
         """The daily model run for one shop, in order: calendar, new brands,

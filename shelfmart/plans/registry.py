@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shelfmart.plans import analytics, checks, columns, extraction, incremental, io, marts, staging
+from shelfmart.plans import analytics, checks, columns, extraction, incremental, io, marts, nightly, price_analysis, repair, staging
 
 JOBS = {
     "fact_grid_prices": marts.fact_grid_prices,
@@ -17,6 +17,12 @@ JOBS = {
     "fact_prices_incremental": incremental.fact_prices_incremental,
     "daily_mart_refresh": incremental.daily_mart_refresh,
     "check_mart": incremental.check_stored_mart,
+    "nightly_mart_runs": nightly.nightly_mart_runs,
+    "repair_stored_mart": repair.repair_stored_mart,
+    "all_shops_price_fact": price_analysis.all_shops_price_fact,
+    "household_price_index": price_analysis.household_price_index,
+    "unfounded_old_prices": price_analysis.unfounded_old_prices,
+    "cheapest_shop_by_product": price_analysis.cheapest_shop_by_product,
     "check_not_null": checks.check_not_null,
     "check_unique": checks.check_unique,
     "check_relationships": checks.check_relationships,
