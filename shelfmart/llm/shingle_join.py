@@ -32,6 +32,7 @@ WORDS = 3
 PERCENT = 90
 COUNTERS = 1 << 16  # shingles are counted together by a part of their hash, so that the table of counts has a fixed size
 PARITY = [f"parity_{i}" for i in range(4)]
+LARGE, LARGE_BITS = 500, 4096  # sets too large for 256 bits to tell apart, and their number of bits
 LEAST = 9  # smaller sets have no others within the limit, only equal ones
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _A = np.uint64(0x9E3779B97F4A7C15)
@@ -44,9 +45,9 @@ def shingle_set(text: str | None) -> np.ndarray:
         return np.zeros(0, np.uint64)
     codes = np.fromiter(map(WORD_CODES.__getitem__, words), np.uint64, len(words))
     n = max(1, len(words) - WORDS + 1)
-    out = np.full(n, min(WORDS, len(words)), np.uint64)
-    for i in range(min(WORDS, len(words))):
-        out = mix(out * _A + codes[i:i + n])
+    out = codes[:n]
+    for i in range(1, min(WORDS, len(words))):
+        out = out * _A + codes[i:i + n]
     return np.unique(out)
 
 
@@ -66,8 +67,8 @@ def _needed(a: int, b: int) -> int:
     return -(-PERCENT * (a + b) // (100 + PERCENT))
 
 
-def index_entries(codes: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A set's index entries and how many of its shingles must be missing from another set
+def index_entries(codes: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A set's index entries, by the class of each shingle, and how many of its shingles must be missing from another set
     before the entry can be the first that both share.
 
     Common shingles are paired within groups. There are more groups for larger sets, and a
@@ -77,7 +78,6 @@ def index_entries(codes: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, n
         return np.zeros(0, np.int64), np.zeros(0, np.int32)
     size = len(codes)
     missing = size - _needed(size, -(-PERCENT * size // 100))
-    kind = classes[counter_of(codes)]
     rare = codes[kind == 0]
     alone = rare[:missing + 1]
     entries, places = [alone], [np.arange(len(alone))]
@@ -104,17 +104,18 @@ def index_entries(codes: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, n
     return np.concatenate(entries).view(np.int64), np.concatenate(places).astype(np.int32)
 
 
-def parity_bits(codes: np.ndarray) -> np.ndarray:
-    """256 bits, each the parity of a part of the codes: sets that differ in n shingles differ in n bits at most."""
-    odd = np.bincount(((codes >> np.uint64(8)) & np.uint64(255)).astype(np.int64), minlength=256) & 1
+def parity_bits(codes: np.ndarray, n_bits: int = 256) -> np.ndarray:
+    """Bits, each the parity of a part of the codes: sets that differ in n shingles differ in n bits at most."""
+    odd = np.bincount(((codes >> np.uint64(8)) & np.uint64(n_bits - 1)).astype(np.int64), minlength=n_bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts = np.zeros(COUNTERS, np.int64)
     for batch in batches:
-        for text in batch["text"]:
-            counts += np.bincount(counter_of(shingle_set(text)), minlength=COUNTERS)
+        for at in range(0, len(batch), 500):
+            some = np.concatenate([shingle_set(text) for text in batch["text"].iloc[at:at + 500]])
+            counts += np.bincount(counter_of(some), minlength=COUNTERS)
     used = np.nonzero(counts)[0]
     yield pd.DataFrame({"counter": used, "n": counts[used]})
 
@@ -140,6 +141,11 @@ def _early_enough(p: str, q: str) -> Column:
     return (100 + PERCENT) * left >= PERCENT * (F.col(f"{p}.size") + F.col(f"{q}.size"))
 
 
+def _unlike(x: Column, y: Column) -> Column:
+    """In how many bits do two arrays of numbers differ?"""
+    return F.aggregate(F.zip_with(x, y, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, b: n + b)
+
+
 def _size_class(size: Column) -> Column:
     return F.floor(F.log(size) / np.log(100 / PERCENT))
 
@@ -176,16 +182,18 @@ def shingle_components(docs: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(t) for t in batch["text"]]
-            entries, places = zip(*(index_entries(s, classes) for s in sets)) if sets else ((), ())
+            kinds = [classes[counter_of(s)] for s in sets]
+            entries, places = zip(*map(index_entries, sets, kinds)) if sets else ((), ())
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "text_key": batch["text_key"], "size": [len(s) for s in sets],
-                "own": [int((classes[counter_of(s)] == 0).sum()) for s in sets],
+                "own": [int((k == 0).sum()) for k in kinds],
                 **dict(zip(PARITY, np.array([parity_bits(s) for s in sets], np.int64).reshape(-1, len(PARITY)).T)),
+                "bits": [parity_bits(s, LARGE_BITS) if len(s) > LARGE else s[:0].view(np.int64) for s in sets],
                 "digest": [hashlib.md5(s.tobytes()).digest() for s in sets], "entries": entries, "places": places})
 
     sketches = stored(docs.mapInPandas(
         sketch, f"doc_id {kind}, text_key long, size long, own long, {', '.join(f'{k} long' for k in PARITY)}, "
-                "digest binary, entries array<long>, places array<int>")
+                "bits array<long>, digest binary, entries array<long>, places array<int>")
         .withColumn("row", F.monotonically_increasing_id()), "sketches")
     # equal sets are one node
     nodes = stored(sketches.groupBy("digest").agg(F.min("row").alias("node")), "nodes")
@@ -201,7 +209,10 @@ def shingle_components(docs: DataFrame) -> DataFrame:
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs that are alike, by their whole sets."""
-        pairs = stored(pairs.distinct(), f"{name}-pairs")
+        p, q = (sketches.select(F.col("row").alias(k), F.col("size").alias(f"size_{k}"), F.col("bits").alias(f"bits_{k}")) for k in "ab")
+        told_apart = ((F.size("bits_a") > 0) & (F.size("bits_b") > 0)
+                      & ((100 + PERCENT) * _unlike(F.col("bits_a"), F.col("bits_b")) > (100 - PERCENT) * (F.col("size_a") + F.col("size_b"))))
+        pairs = stored(pairs.distinct().join(p, "a").join(q, "b").filter(~told_apart).select("a", "b"), f"{name}-pairs")
         wanted = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
         rows = sketches.join(wanted, "row", "left_semi").select(F.col("row").alias("node"), "doc_id", "text_key")
         same = [docs["doc_id"].eqNullSafe(rows["doc_id"]), docs["text_key"].eqNullSafe(rows["text_key"])]

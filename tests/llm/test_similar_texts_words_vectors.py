@@ -42,7 +42,7 @@ def test_alike_sets_share_an_entry_early_enough_in_both(size, gone, more, common
     a, b = np.sort(rng.permutation(codes)[:size]), np.sort(rng.permutation(codes)[gone:])
     classes = np.where(rng.random(join.COUNTERS) < common, rng.integers(1, 4, join.COUNTERS), 0).astype(np.uint8)
     if alike(a, b) and not np.array_equal(a, b):
-        x, y = (dict(zip(*map(np.ndarray.tolist, join.index_entries(s, classes)))) for s in (a, b))
+        x, y = (dict(zip(*map(np.ndarray.tolist, join.index_entries(s, classes[join.counter_of(s)])))) for s in (a, b))
         needed = join._needed(len(a), len(b))
         assert any(x[e] <= len(a) - needed and y[e] <= len(b) - needed for e in x.keys() & y.keys())
 
