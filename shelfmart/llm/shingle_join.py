@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -150,6 +151,17 @@ def _size_class(size: Column) -> Column:
     return F.floor(F.log(size) / np.log(100 / PERCENT))
 
 
+def _size_bit(step: int) -> Column:
+    """A bit for the size's class, or one so many classes on; alike sets are two classes apart at most."""
+    return F.expr(f"shiftleft(1L, cast(pmod(floor(ln(size) / 0.053) + {step}, 64) as int))")
+
+
+def _has_partner() -> Column:
+    """May another set of the entry be of a like size? ``sizes`` and ``odd`` say which classes occur, and which an odd number of times."""
+    near = reduce(Column.bitwiseOR, [_size_bit(step) for step in (-2, -1, 1, 2)])
+    return ((F.col("sizes").bitwiseAND(near) != 0) | (F.col("odd").bitwiseAND(_size_bit(0)) == 0) | (F.col("n") > F.bit_count("sizes")))
+
+
 def _linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pairs whose sets reach the limit."""
     for batch in batches:
@@ -200,8 +212,9 @@ def shingle_components(docs: DataFrame) -> DataFrame:
     marks = sketches.withColumnRenamed("row", "node").join(nodes.select("node"), "node", "left_semi").select(
         "node", "size", "own", F.explode(F.arrays_zip("entries", "places")).alias("e")).select(
         "node", "size", "own", F.col("e.entries").alias("entry"), F.col("e.places").alias("place"))
-    shared = marks.groupBy("entry").count().filter("count > 1").select("entry")
-    members = stored(marks.join(shared, "entry"), "members")
+    there = _size_bit(0)
+    shared = marks.groupBy("entry").agg(F.count("*").alias("n"), F.bit_or(there).alias("sizes"), F.bit_xor(there).alias("odd")).filter("n > 1")
+    members = stored(marks.join(shared, "entry").filter(_has_partner()).drop("n", "sizes", "odd"), "members")
 
     def to_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
