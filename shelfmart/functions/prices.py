@@ -45,8 +45,3 @@ def parse_price(c: Column | str, rule: str = "cents") -> Column:
     else:
         raise ValueError(f"unknown price rule {rule!r}")
     return F.when(whole != "", amount).try_cast(AMOUNT)
-
-
-def parse_shop_price(c: Column | str, shop: str) -> Column:
-    """Parse price text by the shop's rule."""
-    return parse_price(c, SHOP_PRICE_RULES[shop])
