@@ -88,7 +88,7 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
     repeated = (rows.filter(F.octet_length("payload") >= REVISIT_BYTES).groupBy("digest")
                 .agg(F.max("page_id").alias("stored"), F.count("*").alias("n")).filter("n > 1").drop("n"))
     known = rows.join(repeated, "digest", "left").withColumn(
-        "original", F.when(F.col("stored") != F.col("page_id"), F.col("stored")))
+        "original", F.when(F.col("stored") != F.col("page_id"), F.col("stored")).cast("string"))  # a number beside nulls would be rounded
     packed = known.select("page_id", "url", "payload", "digest", "original").mapInPandas(_pack(archive_bytes), "content binary")
     write_files(packed, folder)
 
@@ -175,8 +175,8 @@ def read_records(index: DataFrame) -> DataFrame:
                     raise ValueError(f"the payload of page {r.page_id} in {path} does not match its digest")
                 rows.append((number(fields["WARC-Record-ID"]), r.url, None if revisit else payload,
                              int(fields["WARC-Payload-Length"]), digest, fields["WARC-Type"], number(fields.get("WARC-Refers-To"))))
-            out = pd.DataFrame(rows, columns=["page_id", "url", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"])
-            yield out.astype({"refers_to": "Int64"})
+            out = pd.DataFrame([r[:-1] for r in rows], columns=["page_id", "url", "payload", "payload_bytes", "payload_digest", "record_type"])
+            yield out.assign(refers_to=pd.array([r[-1] for r in rows], dtype="Int64"))
 
     return index.mapInPandas(read, "page_id long, url string, payload binary, payload_bytes long, payload_digest string, "
                                    "record_type string, refers_to long")

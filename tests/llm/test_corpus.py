@@ -89,6 +89,14 @@ def test_benchmark_passages_in_repeated_rows_and_without_an_id(spark):
     assert {(r.doc_id, r.text) for r in kept.collect()} == {rows[3], rows[5], rows[6]}
 
 
+def test_revisits_refer_to_large_ids_exactly(spark, tmp_path):
+    page, ids = "same " * 300, [2**60 + i for i in range(4)]
+    pages = spark.createDataFrame([*[(i, None, page) for i in ids], (5, None, "other")], "page_id long, url string, html string").coalesce(1)
+    write_archives(pages, str(tmp_path / "archives"))
+    found = {r.page_id: r.refers_to for r in read_records(record_index(spark, str(tmp_path / "archives"))).collect()}
+    assert found == {**dict.fromkeys(ids[:3], ids[3]), ids[3]: None, 5: None}
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "é" * 600
     pages = [(1, "http://a/ b", big), (2, None, big), (3, "http://c", "small"), (4, "http://d", "small"), (5, "http://e", None), (6, "f", big)]
