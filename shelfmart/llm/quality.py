@@ -96,12 +96,13 @@ def grow(x: np.ndarray, y: np.ndarray, weights: np.ndarray, trees: int = 80, dep
 
 
 def _features(texts: pd.Series) -> np.ndarray:
-    return np.array([shape_features(t) for t in texts]).reshape(len(texts), -1)
+    return np.array([shape_features(t) for t in texts]) if len(texts) else np.zeros((0, 1))
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = 10_000) -> BoostedTrees:
     """Fit on the statistics of at most ``per_class`` documents of either class
-    of ``labels.quality``; the statistics are computed where the texts are."""
+    of ``labels.quality``; the statistics are computed where the texts are.
+    Without labelled documents, every text gets the probability 0.5."""
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def features(texts: pd.Series) -> pd.Series:
@@ -109,7 +110,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = 10_000) -
 
     sample, weights = labelled_sample(docs, labels, "quality", per_class)
     rows = sample.select("doc_id", "label", features("text").alias("x")).toPandas().sort_values("doc_id")
-    x = np.array(rows["x"].tolist()).reshape(len(rows), -1)
+    x = np.array(rows["x"].tolist()).reshape(len(rows), -1 if len(rows) else 1)
     return grow(x, rows["label"].to_numpy(), rows["label"].map(weights).to_numpy(float))
 
 

@@ -89,6 +89,14 @@ def test_benchmark_passages_in_repeated_rows_and_without_an_id(spark):
     assert {(r.doc_id, r.text) for r in kept.collect()} == {rows[3], rows[5], rows[6]}
 
 
+def test_quality_without_labelled_documents(spark, docs):
+    labels = spark.createDataFrame([(999, 1)], "doc_id long, quality int")
+    model = quality.train_quality(docs, labels)
+    scores = docs.select(quality.quality_score(F.col("text"), model).alias("score"))
+    assert {r.score for r in scores.collect()} == {0.5}
+    assert docs.limit(0).select(quality.quality_score(F.col("text"), model)).count() == 0
+
+
 def test_revisits_refer_to_large_ids_exactly(spark, tmp_path):
     page, ids = "same " * 300, [2**60 + i for i in range(4)]
     pages = spark.createDataFrame([*[(i, None, page) for i in ids], (5, None, "other")], "page_id long, url string, html string").coalesce(1)
