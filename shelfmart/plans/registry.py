@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shelfmart.plans import analytics, checks, columns, extraction, incremental, io, marts, nightly, price_analysis, repair, staging
+from shelfmart.plans import analytics, backfill, checks, columns, extraction, incremental, io, marts, nightly, pages, price_analysis, repair, reports, staging
 
 JOBS = {
     "fact_grid_prices": marts.fact_grid_prices,
@@ -19,6 +19,12 @@ JOBS = {
     "check_mart": incremental.check_stored_mart,
     "nightly_mart_runs": nightly.nightly_mart_runs,
     "repair_stored_mart": repair.repair_stored_mart,
+    "run_backfill_requests": backfill.run_backfill_requests,
+    "reconcile_mart": backfill.reconcile_mart,
+    "dim_products": reports.dim_products,
+    "monthly_price_report": reports.monthly_price_report,
+    "stage_fetched_pages": pages.stage_fetched_pages,
+    "missed_pages": pages.missed_pages,
     "all_shops_price_fact": price_analysis.all_shops_price_fact,
     "household_price_index": price_analysis.household_price_index,
     "unfounded_old_prices": price_analysis.unfounded_old_prices,
