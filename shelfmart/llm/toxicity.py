@@ -32,7 +32,6 @@ from shelfmart.llm.labelled import labelled_sample
 
 WINDOW = 32
 GRAM = 6
-RUN = 4
 SAVED = np.array([2, 4, 6, 8, 12, 16])
 BEFORE = 3
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -99,7 +98,6 @@ class CompressionClassifier:
 
     ordinary: bytes
     toxic: bytes
-    runs: frozenset[str]
     centre: np.ndarray = field(default_factory=lambda: np.zeros(1))
     scale: np.ndarray = field(default_factory=lambda: np.ones(1))
     weights: np.ndarray = field(default_factory=lambda: np.zeros(1))
@@ -117,13 +115,11 @@ class _Scorer:
         self.by_ordinary, self.by_toxic = _compressor(model.ordinary), _compressor(model.toxic)
 
     def saved(self, window: str) -> int:
-        """Bytes that the toxic dictionary saves; none without a common run of letters."""
+        """Bytes that the toxic dictionary saves."""
         found = self.seen.get(window)
         if found is None:
-            padded, found = f" {window} ", 0
-            if any(padded[i:i + RUN] in self.model.runs for i in range(len(padded) - RUN + 1)):
-                coded = _spread(padded)
-                found = max(0, len(self.by_ordinary.compress(coded)) - len(self.by_toxic.compress(coded)))
+            coded = _spread(f" {window} ")
+            found = max(0, len(self.by_ordinary.compress(coded)) - len(self.by_toxic.compress(coded)))
             if len(self.seen) >= _CACHED_WINDOWS:
                 self.seen.clear()
             self.seen[window] = found
@@ -169,7 +165,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, weights: np.ndarray,
     """
     toxic = np.asarray(toxic, float)
     prior = float((weights * toxic).sum() / max(1e-9, weights.sum())) if len(toxic) else 0.0
-    nothing = CompressionClassifier(b"", b"", frozenset(), prior=prior)
+    nothing = CompressionClassifier(b"", b"", prior=prior)
     n_toxic, n = int(toxic.sum()), len(toxic)
     if n_toxic in (0, n):
         return nothing
@@ -192,10 +188,8 @@ def fit(texts: list[str | None], toxic: np.ndarray, weights: np.ndarray,
             stems[_stem(w, marked)] += c
     if not stems:
         return nothing
-    whole = [g if len(g) == GRAM else g + " " for g in marked]  # shorter ones are entire words
-    runs = frozenset(g[i:i + RUN] for g in whole for i in range(len(g) - RUN + 1))
     ordinary = _content(Counter({w: c for w, c in words[0].items() if marked.isdisjoint(_grams(w))}), ordinary_size)
-    model = CompressionClassifier(ordinary, ordinary + _content(stems, toxic_size), runs, prior=prior)
+    model = CompressionClassifier(ordinary, ordinary + _content(stems, toxic_size), prior=prior)
     scorer = _Scorer(model)
     x = np.array([scorer.features(t) for t in texts])
     model.centre, model.scale = x.mean(0), x.std(0) + 1e-9
