@@ -84,21 +84,21 @@ def decode_block(state: np.ndarray, words: np.ndarray, n: int, freq: np.ndarray,
     return out
 
 
-def pack_documents(doc_ids: list[int], documents: list[bytes], block_tokens: int = BLOCK_TOKENS) -> bytes:
-    """A file of documents given as little-endian 32-bit token ids."""
+def pack_documents(doc_ids: list[int | None], documents: list[bytes], block_tokens: int = BLOCK_TOKENS) -> bytes:
+    """A file of documents given as little-endian 32-bit token ids; those without a document id come first."""
     ids = np.frombuffer(b"".join(documents), "<u4")
     counts = np.bincount(ids)
     table = np.flatnonzero(counts)
     symbols = (np.cumsum(counts > 0) - 1)[ids]
     freq, bits = scaled_frequencies(counts[table]) if len(ids) else (np.zeros(0, np.int64), 12)
-    arrays = [np.array(doc_ids, "<i8"), np.array([len(d) // 4 for d in documents], "<i8"), table.astype("<u4"), freq.astype("<u4")]
+    arrays = [np.array([i or 0 for i in doc_ids], "<i8"), np.array([len(d) // 4 for d in documents], "<i8"), table.astype("<u4"), freq.astype("<u4")]
     blocks = []
     for start in range(0, len(ids), block_tokens):
         part = symbols[start:start + block_tokens]
         arrays += encode_block(part, freq, bits)
         blocks.append([len(part), zlib.crc32(ids[start:start + block_tokens].tobytes())])
     head = json.dumps({"bits": bits, "blocks": blocks, "arrays": [[a.dtype.str, len(a)] for a in arrays],
-                       "first": doc_ids[0], "n_tokens": len(ids)}).encode()
+                       "unnamed": doc_ids.count(None), "first": doc_ids[0], "last": doc_ids[-1], "n_tokens": len(ids)}).encode()
     return MAGIC + struct.pack("<I", len(head)) + head + b"".join(a.tobytes() for a in arrays) + b"\n"
 
 
@@ -110,7 +110,7 @@ def _head(file) -> tuple[dict, int]:
     return json.loads(file.read(length)), 12 + length
 
 
-def unpack_documents(file) -> Iterator[tuple[int, np.ndarray]]:
+def unpack_documents(file) -> Iterator[tuple[int | None, np.ndarray]]:
     """Document ids and token ids of an open file, block by block."""
     head, at = _head(file)
     places = []
@@ -125,7 +125,8 @@ def unpack_documents(file) -> Iterator[tuple[int, np.ndarray]]:
 
     doc_ids, lengths, table, freq = (load(i) for i in range(4))
     left, block = np.zeros(0, "<u4"), 0
-    for doc_id, length in zip(doc_ids.tolist(), lengths.tolist()):
+    named = [None] * head["unnamed"] + doc_ids[head["unnamed"]:].tolist()
+    for doc_id, length in zip(named, lengths.tolist()):
         parts, have = [left], len(left)
         while have < length:
             n, checksum = head["blocks"][block]
@@ -188,7 +189,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     """Encode ``(doc_id, text)`` and write the ids in ascending ``doc_id`` order.
 
     ``tokenizer`` is the path of a tokenizers file that every executor can read.
-    A null text is an empty one and holds the end id only.
+    A null text is an empty one and holds the end id only. Rows without a ``doc_id``
+    come first; their order, and that of rows with equal ids, is open.
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -197,7 +199,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start:start + 500]
-                for doc_id, ids in zip(part["doc_id"].tolist(), words.encode(part["text"].tolist(), end_id)):
+                known = [None if unnamed else i for i, unnamed in zip(part["doc_id"].tolist(), part["unnamed"].tolist())]
+                for doc_id, ids in zip(known, words.encode(part["text"].tolist(), end_id)):
                     doc_ids.append(doc_id)
                     documents.append(ids)
                     size += len(ids) // 4
@@ -208,6 +211,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             yield pd.DataFrame({"content": [pack_documents(doc_ids, documents)]})
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = ordered.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("unnamed"), "text")
     write_files(ordered.mapInPandas(pack, "content binary"), folder)
 
 
@@ -221,8 +225,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             for path in batch["path"]:
                 with open_file(path) as file:
                     head = _head(file)[0]
-                rows.append((path, head["first"], head["n_tokens"]))
-            yield pd.DataFrame(rows, columns=["path", "first", "n"])
+                rows.append((path, head["first"], head["last"], head["n_tokens"]))
+            yield pd.DataFrame(rows, columns=["path", "first", "last", "n"], dtype=object)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -233,13 +237,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                         rows.append((doc_id, start, ids.tobytes()))
                         start, size = start + len(ids), size + len(ids)
                         if size > BLOCK_TOKENS:
-                            yield pd.DataFrame(rows, columns=["doc_id", "start", "ids"])
+                            yield pd.DataFrame(rows, columns=["doc_id", "start", "ids"], dtype=object)
                             rows, size = [], 0
                 if rows:
-                    yield pd.DataFrame(rows, columns=["doc_id", "start", "ids"])
+                    yield pd.DataFrame(rows, columns=["doc_id", "start", "ids"], dtype=object)
 
-    before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    files = (list_files(spark, folder).mapInPandas(heads, "path string, first long, n long")
+    before = Window.orderBy("first", "last", "path").rowsBetween(Window.unboundedPreceding, -1)
+    files = (list_files(spark, folder).mapInPandas(heads, "path string, first long, last long, n long")
              .select("path", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
     spread = files.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))), "path")
     return spread.mapInPandas(read, "doc_id long, start long, ids binary")
