@@ -76,25 +76,46 @@ _BEFORE = {
     "phone": re.compile(r"phone|call|tel|fax|mobile", re.I),
     "card": re.compile(r"card|visa|master|amex|credit", re.I),
 }
-#: usual first characters of keys that services issue, and of card numbers by length
-_KEY_STARTS = ("sk_", "pk_", "sk-", "AKIA", "ghp_", "glpat-", "xoxb-", "eyJ")
+#: how keys that services issue look: their first characters, then what follows
+_KEYS = re.compile("|".join([
+    r"(AKIA|ASIA)[A-Z0-9]{16}$",
+    r"AIza[\w-]{35}$",
+    r"eyJ[\w-]{17,}",
+    r"gh[opsru]_[A-Za-z0-9]{36,}$",
+    r"github_pat_\w{22,}$",
+    r"glpat-[\w-]{20,}$",
+    r"hf_[A-Za-z0-9]{30,}$",
+    r"npm_[A-Za-z0-9]{36}$",
+    r"pypi-[\w-]{50,}$",
+    r"[prs]k_(live|test)_[A-Za-z0-9]{16,}$",
+    r"sk-[\w-]{20,}$",
+    r"xox[abeoprs]-[A-Za-z0-9-]{10,}$",
+]))
+_TURNS = re.compile(r"[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])")
 _CARD_STARTS = {13: "4", 15: "3", 16: "2456", 19: "46"}
 
 
-def _votes(kind: str, found: str, before: str) -> tuple[int, int, int]:
-    """Shape, list and context labelers: 1 for, -1 against, 0 abstains."""
+def _votes(kind: str, found: str, before: str) -> tuple[int, int, int, int]:
+    """Shape, list, context and mixture labelers: 1 for, -1 against, 0 abstains.
+
+    The last one tells keys, in which letters and digits alternate, from paths, file
+    names and titles, in which words and numbers stand apart.
+    """
+    mixed = 0
     digits = len(_DIGIT.findall(found))
     if kind == "secret":
         letters = sum(map(str.isalpha, found))
         shape = 1 if digits >= 4 and letters >= 4 and len(set(found)) >= 8 else -1
-        listed = 1 if found.startswith(_KEY_STARTS) else 0
+        listed = 1 if _KEYS.match(found) else 0
+        turns = len(_TURNS.findall(found))
+        mixed = 1 if turns >= 4 else (-1 if turns < 2 and not listed else 0)
     elif kind == "phone":
         shape, listed = (1 if found[0] == "(" or "-" in found else -1), (-1 if found.lstrip("(")[0] in "01" else 1)
     else:
         shape = 1 if passes_luhn(found) else -1
         listed = 1 if found[0] in _CARD_STARTS.get(len(found), "") else -1
     context = 1 if _BEFORE[kind].search(before) else (0 if kind == "phone" else -1)
-    return shape, listed, context
+    return shape, listed, context, mixed
 
 
 def candidates(text: str | None, certain: list[Span]) -> Iterator[tuple[Span, tuple]]:
@@ -112,6 +133,10 @@ def candidates(text: str | None, certain: list[Span]) -> Iterator[tuple[Span, tu
                 yield (kind, start, end), (kind, *votes, min(9, (end - start) // 8), min(9, len(set(m[0])) // 2))
 
 
+VOTES = ["shape", "listed", "context", "mixed"]
+CELL = ["kind", *VOTES, "length", "variety"]
+
+
 @dataclass
 class SpanClassifier:
     """Weights by kind; a kind without any is never added."""
@@ -120,6 +145,9 @@ class SpanClassifier:
     reliability: dict[str, np.ndarray] = field(default_factory=dict)
 
     def accepts(self, cell: tuple) -> bool:
+        """Whether a candidate is personal data; one made of ordinary words never is."""
+        if cell[1 + VOTES.index("mixed")] < 0:
+            return False
         weights = self.weights.get(cell[0])
         return weights is not None and float(np.array([1, *cell[1:]]) @ weights) > 0
 
@@ -141,7 +169,7 @@ def fit_spans(cells: pd.DataFrame) -> SpanClassifier:
     """Fit on the counts ``n`` of each kind, vote pattern and shape."""
     model = SpanClassifier()
     for kind, part in cells.groupby("kind"):
-        votes, n = part[["shape", "listed", "context"]].to_numpy(float), part["n"].to_numpy(float)
+        votes, n = part[VOTES].to_numpy(float), part["n"].to_numpy(float)
         p, model.reliability[kind] = aggregate_votes(votes, n)
         x = np.c_[np.ones(len(part)), votes, part[["length", "variety"]].to_numpy(float)]
         w, n = np.zeros(x.shape[1]), n / n.max()
@@ -152,9 +180,6 @@ def fit_spans(cells: pd.DataFrame) -> SpanClassifier:
     return model
 
 
-CELL = ["kind", "shape", "listed", "context", "length", "variety"]
-
-
 def train_spans(docs: DataFrame) -> SpanClassifier:
     """Count the votes on all candidates of all texts where they are, and fit on the counts."""
 
@@ -162,7 +187,7 @@ def train_spans(docs: DataFrame) -> SpanClassifier:
         cells = Counter(cell for batch in batches for t in batch["text"] for _, cell in candidates(t, certain_spans(t)))
         yield pd.DataFrame([(*cell, n) for cell, n in cells.items()], columns=[*CELL, "n"])
 
-    kinds = "kind string, shape int, listed int, context int, length int, variety int, n long"
+    kinds = "kind string, shape int, listed int, context int, mixed int, length int, variety int, n long"
     return fit_spans(docs.select("text").mapInPandas(count, kinds).groupBy(*CELL).agg(F.sum("n").alias("n")).toPandas().sort_values(CELL))
 
 

@@ -7,8 +7,10 @@ import io
 import os
 import re
 import zipfile
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -277,3 +279,43 @@ def test_texts_with_many_symbols_are_unusual(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(str(tmp_path / "documents.parquet"))
     got = {r.doc_id: r.kept for r in jobs.unusual_documents(spark, str(tmp_path)).collect()}
     assert [i for i, kept in sorted(got.items()) if not kept] == list(range(300, 306))
+
+
+def test_token_files_keep_rows_without_an_id(spark, tmp_path):
+    path = jobs.tokenizer_file("word_bpe_49k.json")
+    rows = [(None, "one two"), (2**60 + 1, "three"), (None, None), (-5, "four"), (-5, "four")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    token_files.write_token_files(docs, str(tmp_path / "ids"), path, end_id=1, file_tokens=2)
+    got = sorted(token_files.read_token_files(spark, str(tmp_path / "ids")).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in got] == [None, None, -5, -5, 2**60 + 1]
+    ends = [r.start + len(r.ids) // 4 for r in got]
+    assert [r.start for r in got] == [0, *ends[:-1]]
+
+
+def test_small_groups_lean_on_their_language(spark):
+    rng = np.random.default_rng(5)
+    rows = [("a", "large", float(x), float(y)) for x, y in rng.normal(0, 1, (2000, 2))]
+    rows += [("a", "small", 0.1, 0.2), ("a", "small", 30.0, -30.0), ("a", "single", 40.0, 0.0), ("b", None, 0.0, 0.0), (None, None, 0.5, None)]
+    frame = spark.createDataFrame(rows, "lang string, source string, x double, y double")
+    found = robust_distances(frame, {"x": 0.01, "y": 0.01}, ["lang", "source"])
+    assert found.columns[:4] == frame.columns and found.count() == len(rows)
+    far = {(r.source, r.x) for r in found.filter("distance > 18").collect()}
+    assert {("small", 30.0), ("single", 40.0)} <= far
+    assert len(far) < 10
+    assert robust_distances(frame.limit(0), {"x": 0.01}, ["lang"]).count() == 0
+
+
+def test_secrets_are_told_from_ordinary_words():
+    # keys and names below are made up for the test
+    rng = np.random.default_rng(8)
+    letters = np.array(list("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789"))
+    keys = ["".join(rng.choice(letters, n)) for n in rng.integers(24, 48, 60)] + ["ghp_" + "".join(rng.choice(letters, 36)) for _ in range(10)]
+    plain = ["reports/2023/annual-summary-final", "my-holiday-pictures-2019", "/usr/share/doc/python3/examples", "2024-01-15_meeting_notes_final",
+             "Donaudampfschifffahrt-1871", "the-10-best-places-to-visit-in-summer", "============2024============", "00000000001111111111222222"]
+    texts = [f"your api token {k} is new" for k in keys[:40]]
+    cells = Counter(cell for t in texts for _, cell in personal_data.candidates(t, []))
+    model = personal_data.fit_spans(pd.DataFrame([(*c, n) for c, n in cells.items()], columns=[*personal_data.CELL, "n"]))
+    hidden = [k for k in keys if "[secret]" in personal_data.redact(f"use token {k} here", model)]
+    assert len(hidden) >= 0.95 * len(keys)
+    for name in plain:
+        assert personal_data.redact(f"see {name} for more", model) == f"see {name} for more"
