@@ -59,7 +59,7 @@ def _keys(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For equally long reduced words, a row each: the key of the word, and those of its
     neighbourhood with a mask of the ones that count."""
     n, length = symbols.shape
-    factor = mix(np.arange(1, length + 2, dtype=np.uint64))
+    factor = mix(np.arange(1, 2 * length + 3, 2, dtype=np.uint64))  # of odd numbers: mixing 2 * x can give twice what x gives
     value = (symbols + 1).astype(np.uint64)
     here = value * factor[:length]
     own = here.sum(1, dtype=np.uint64)
@@ -97,7 +97,8 @@ def near_words(words: DataFrame) -> DataFrame:
     keyed = words.select("word", "n", F.pandas_udf(reduced_keys, "own long, near array<long>")("word").alias("k"))
     looking = keyed.select("word", "n", F.explode("k.near").alias("key"), F.col("k.own").alias("own"))
     there = keyed.select(F.col("k.own").alias("key"), F.col("word").alias("other"), F.col("n").alias("other_n"))
-    once = (F.col("key") != F.col("own")) | (F.col("word") < F.col("other")) | (F.length("word") != F.length("other"))
+    longer = F.length("word") - F.length("other")
+    once = (longer > 0) | ((longer == 0) & ((F.col("key") != F.col("own")) | (F.col("word") < F.col("other"))))
     pairs = looking.join(there, "key").filter(once & (F.levenshtein("word", "other", 1) == 1)).select("word", "n", "other", "other_n")
     return pairs.select("word", "n", F.explode(F.array(
         F.struct("word", "n", "other", "other_n"),

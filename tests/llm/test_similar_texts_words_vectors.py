@@ -113,6 +113,14 @@ def test_near_words_equal_brute_force(spark):
     assert set(found) == {p for p in itertools.permutations(words, 2) if differ_by_one(*p)}
 
 
+def test_long_words_are_near_each_other_once(spark):
+    words = ["a" * n for n in range(7, 80)] + ["a" * i + "c" + "a" * (69 - i) for i in range(70)]  # made up for the test
+    rows = spark.createDataFrame([(w, 2) for w in words], "word string, n long")
+    found = [(r.word, r.other) for r in spelling.near_words(rows).collect()]
+    assert len(found) == len(set(found))
+    assert set(found) == {p for p in itertools.permutations(words, 2) if differ_by_one(*p)}
+
+
 def test_forms_lead_to_the_commonest_word(spark):
     texts = ["Received " * 300, "recieved received", "RECEIVD, " * 20 + "recevd-recevd", "receivd's", None, "", "short words only",
              "Équipes équipes", "received", "received"]
