@@ -3,6 +3,7 @@ columns they need, and reduce per key before shuffling."""
 
 import pytest
 
+from shelfmart.operators.filters import filter_latest_day
 from shelfmart.plans import analytics, columns, marts
 
 PYTHON_STAGES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow", "FlatMapGroupsInPandas")
@@ -31,3 +32,16 @@ def test_fact_reads_five_columns_and_reduces_map_side(spark, tiny):
 def test_top_k_is_limited_before_the_shuffle(spark, tiny):
     plan = plan_of(analytics.sponsored_listing_share(spark, tiny))
     assert "WindowGroupLimit" in plan
+
+
+def test_newest_day_by_shop_leaves_rows_in_place(spark, tmp_path):
+    spark.range(20000).selectExpr("IF(id % 9 = 0, 'api', 'grid') AS source", "timestamp_seconds(id * 60) AS created_at", "uuid() AS name").write.parquet(f"{tmp_path}/rows")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "20000")  # far less than the rows, so a stand-in for a large table
+    try:
+        rows = filter_latest_day(spark.read.parquet(f"{tmp_path}/rows"), by="source")
+        assert "hashpartitioning(source" not in plan_of(rows)
+        assert {r.source: r["count"] for r in rows.groupBy("source").count().collect()} == {"api": 143, "grid": 1137}
+    finally:
+        spark.conf.set(limit, before)
