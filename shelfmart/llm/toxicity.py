@@ -18,8 +18,9 @@ from __future__ import annotations
 import hashlib
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,7 @@ SAVED = np.array([2, 4, 6, 8, 12, 16])
 BEFORE = 3
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _CACHED_WINDOWS = 400_000
+_TOGETHER = 10_000  # windows that are coded at once, which bounds the memory for it
 
 
 def windows(text: str | None) -> list[str]:
@@ -46,14 +48,18 @@ def windows(text: str | None) -> list[str]:
     return [w[i:i + WINDOW] for w in words for i in range(0, len(w), WINDOW)]
 
 
-def _spread(text: str) -> bytes:
-    data = np.frombuffer(bytes(BEFORE) + text.encode(), np.uint8).astype(np.uint64)
+def _spread(texts: list[str]) -> list[bytes]:
+    """Every text with its bytes coded to three each, all texts in one go."""
+    plain = [text.encode() for text in texts]
+    data = np.frombuffer(b"".join(bytes(BEFORE) + x for x in plain), np.uint8).astype(np.uint64)
     n = len(data) - BEFORE
     codes = np.zeros(n, np.uint64)
     for i in range(BEFORE + 1):
         codes = (codes + data[i:i + n] + np.uint64(1)) * _STEP
         codes ^= codes >> np.uint64(29)
-    return codes.astype("<u8").view(np.uint8).reshape(n, 8)[:, 3:6].tobytes()
+    coded = codes.astype("<u8").view(np.uint8).reshape(n, 8)[:, 3:6].tobytes()
+    starts = accumulate((len(x) + BEFORE for x in plain), initial=0)
+    return [coded[3 * at:3 * (at + len(x))] for at, x in zip(starts, plain)]
 
 
 def _grams(window: str) -> set[str]:
@@ -72,12 +78,12 @@ def _content(words: Counter, size: int) -> bytes:
     """The most frequent words up to ``size`` coded bytes, the most frequent last."""
     kept, used = [], 0
     for w, _ in words.most_common():
-        coded = _spread(" " + w)
+        coded = _spread([" " + w])[0]
         if used + len(coded) > size:
             break
         kept.append(coded)
         used += len(coded)
-    return b"".join(reversed(kept)) + _spread(" " * 8)  # the last bytes of a dictionary are not searched
+    return b"".join(reversed(kept)) + _spread([" " * 8])[0]  # the last bytes of a dictionary are not searched
 
 
 def _compressor(content: bytes) -> zs.ZstdCompressor:
@@ -114,30 +120,44 @@ class _Scorer:
         self.model, self.seen = model, {}
         self.by_ordinary, self.by_toxic = _compressor(model.ordinary), _compressor(model.toxic)
 
-    def saved(self, window: str) -> int:
-        """Bytes that the toxic dictionary saves."""
-        found = self.seen.get(window)
-        if found is None:
-            coded = _spread(f" {window} ")
-            found = max(0, len(self.by_ordinary.compress(coded)) - len(self.by_toxic.compress(coded)))
-            if len(self.seen) >= _CACHED_WINDOWS:
-                self.seen.clear()
-            self.seen[window] = found
-        return found
-
-    def features(self, text: str | None) -> np.ndarray:
-        parts = windows(text)
-        saved = np.fromiter(map(self.saved, parts), np.int64, len(parts)) if parts else np.zeros(1, np.int64)
+    def _compare(self, parts: set[str]) -> None:
+        """Note for new windows how many bytes the toxic dictionary saves."""
+        if len(self.seen) >= _CACHED_WINDOWS:
+            self.seen.clear()
+        new = list(parts.difference(self.seen))
+        for i in range(0, len(new), _TOGETHER):
+            some = new[i:i + _TOGETHER]
+            for window, coded in zip(some, _spread([f" {w} " for w in some])):
+                self.seen[window] = max(0, len(self.by_ordinary.compress(coded)) - len(self.by_toxic.compress(coded)))
+
+    def _counts(self, parts: list[str]) -> np.ndarray:
+        saved = np.fromiter(map(self.seen.__getitem__, parts), np.int64, len(parts))
         saved = saved[saved > 0]
         above = (saved[:, None] >= SAVED).sum(0)
         n = max(1, len(parts))
         return np.concatenate([np.log1p(above), np.minimum(1, 50 * above / n), [min(20, saved.max(initial=0)), math.log1p(n)]])
 
+    def features(self, texts: Iterable[str | None]) -> np.ndarray:
+        """A row of counts per text; the windows of several texts are compressed together."""
+        rows, waiting, size = [], [], 0
+
+        def counted() -> list[np.ndarray]:
+            self._compare(set().union(*waiting))
+            return [self._counts(parts) for parts in waiting]
+
+        for text in texts:
+            waiting.append(windows(text))
+            size += len(waiting[-1])
+            if size >= 5 * _TOGETHER:
+                rows += counted()
+                waiting, size = [], 0
+        return np.array(rows + counted())
+
     def scores(self, texts: pd.Series) -> np.ndarray:
         model = self.model
         if not len(model.toxic) or len(model.weights) == 1:
             return np.full(len(texts), model.prior)
-        x = np.array([self.features(t) for t in texts]).reshape(len(texts), -1)
+        x = self.features(texts).reshape(len(texts), len(model.centre))
         z = (x - model.centre) / model.scale @ model.weights[:-1] + model.weights[-1]
         return 1 / (1 + np.exp(-np.clip(z, -50, 50)))
 
@@ -191,7 +211,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, weights: np.ndarray,
     ordinary = _content(Counter({w: c for w, c in words[0].items() if marked.isdisjoint(_grams(w))}), ordinary_size)
     model = CompressionClassifier(ordinary, ordinary + _content(stems, toxic_size), prior=prior)
     scorer = _Scorer(model)
-    x = np.array([scorer.features(t) for t in texts])
+    x = scorer.features(texts)
     model.centre, model.scale = x.mean(0), x.std(0) + 1e-9
     z = np.c_[(x - model.centre) / model.scale, np.ones(n)]
     w = np.zeros(z.shape[1])

@@ -234,6 +234,18 @@ def test_toxic_stems_of_ordinary_syllables_are_learnt():
     assert (score(toxic[50:]) > 0.7).mean() > 0.9 and (score(ordinary[200:]) < 0.7).mean() > 0.95
 
 
+def test_new_words_of_many_texts_are_coded_together(monkeypatch):
+    texts = [" ".join(f"wört{i}x{j}" for j in range(50)) for i in range(40)] + [None, "", "ab " * 3 + "c" * 100]
+    model = toxicity.fit(["plain text"] * 30 + ["vile text"] * 30, np.repeat([0, 1], 30), np.ones(60))
+    alone = np.concatenate([toxicity._Scorer(model).features([text]) for text in texts])
+    calls, spread = [], toxicity._spread
+    monkeypatch.setattr(toxicity, "_spread", lambda some: calls.append(len(some)) or spread(some))
+    scorer = toxicity._Scorer(model)
+    assert (scorer.features(texts) == alone).all() and len(scorer.seen) > 2000
+    assert len(calls) == 1
+    assert spread(["é", "", "abc"]) == [spread([x])[0] for x in ("é", "", "abc")]
+
+
 def test_trees_separate_what_one_statistic_cannot():
     x = np.random.default_rng(0).random((2000, 3))
     y = (x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)
