@@ -1,6 +1,7 @@
 """Shingle join, spelling variants and pivot clusters against brute force, on rows made up for the tests."""
 
 import itertools
+import sys
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from shelfmart.llm import pivot_clusters as clusters
 from shelfmart.llm import shingle_join as join
 from shelfmart.llm import spelling_variants as spelling
+from shelfmart.llm.hashing import WordCodes
 from shelfmart.llm.key_filter import possible_rows
 
 CLASHES = "lang string, node string, entry string, root string, size string"
@@ -34,6 +36,14 @@ def smallest_reachable(ids: list, linked) -> dict:
     return root
 
 
+def test_remembered_words_need_little_memory():
+    codes = WordCodes()
+    first = [codes[f"word{i}"] for i in range(300_000)]
+    long = codes["x" * 1_000_000]
+    assert sys.getsizeof(codes) + sum(sys.getsizeof(w) + sys.getsizeof(c) for w, c in codes.items()) < 25_000_000
+    assert first[:5] == [codes[f"word{i}"] for i in range(5)] and long == codes["x" * 1_000_000]
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.integers(9, 700), st.integers(0, 40), st.integers(0, 40), st.floats(0, 1), st.integers(0, 10**6))
 def test_alike_sets_share_an_entry_early_enough_in_both(size, gone, more, common, seed):
