@@ -18,6 +18,8 @@ append invisible.  Only one writer may run against a mart at a time.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Collection
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,7 +92,7 @@ class PriceMart:
         if path_exists(self.spark, self.path(table)):
             parts.append(self.spark.read.schema(schema).parquet(self.path(table)))
         if not parts:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).limit(0)  # known to be empty, so nothing is shuffled to be joined with it
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -167,19 +169,23 @@ class PriceMart:
         self._append(added, "category_dim", ["source"])
         return added.select("source", *CATEGORY_COLS)
 
-    def append_facts(self, shop: str, facts: DataFrame, run_id: str | None = None) -> DataFrame:
+    def append_facts(self, shop: str, facts: DataFrame, run_id: str | None = None, days: Collection[dt.date] | None = None) -> DataFrame:
         """Append facts whose key is not stored for the shop; return them.
 
         A stored key blocks its candidate whatever its stored price, so the
         first stored price wins.  Only the shop's partitions of the
-        candidates' days are read for the anti-join.
+        candidates' days are read for the anti-join; ``days`` names all days
+        that these may have, or else the facts are worked out once more for them.
         """
         cand = _fact_day(facts.withColumn("source", F.lit(shop)))
         # a key embeds its day, so only the stored partitions of the
         # candidates' days can hold it: the semi-join lets Spark prune the
         # rest of the history (dynamic partition pruning)
         stored = self._read("price_fact", FACT_SCHEMA).where(F.col("source") == shop)
-        stored = stored.join(cand.select("day").distinct(), "day", "left_semi")
+        if days is None:
+            stored = stored.join(cand.select("day").distinct(), "day", "left_semi")
+        else:
+            stored = stored.where(F.col("day").isin(list(days)))
         new = anti_join_new_keys(cand, stored, ["source", "dateid_url_hash"]).drop("day")
         staged = f"{self._run_dir(run_id)}/price_fact_{shop}"
         _fact_day(new.select(*FACT_OUT)).write.mode("overwrite").parquet(staged)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from shelfmart import sql_fragments as q
 from shelfmart.functions.dates import day_epoch, parse_timestamp
 from shelfmart.functions.keys import fact_key, member_hash, url_key
-from shelfmart.operators.dedupe import pick_one, sort_key
+from shelfmart.operators.dedupe import sort_key
 from shelfmart.plans import marts
 from shelfmart.plans.incremental import PriceMart
 from shelfmart.plans.staging import STAGED_SCHEMAS, stage_feed
@@ -62,17 +62,17 @@ class NightlyMart(PriceMart):
             rows = rows if limit is None else rows.where(inside)
         ledger = self.finished_nights().where(F.col("source") == shop)
         known = ledger.agg(F.max("newest_day")).first()[0]
-        rows = rows.join(ledger.select("night"), "night", "left_anti")
+        rows = rows.join(F.broadcast(ledger.select("night")), "night", "left_anti")  # one row a night, here and below
         nights = self._newest_days(rows, shop, known)
         if not nights.head(1):
             return
         write_staged(stage_feed(rows.drop("night"), shop), self.path("staged"))
 
         current = by_product_and_day(marts.observations(rows, SHOPS[shop], keep=["night"]))
-        current = current.join(nights.select("night", F.col("newest_day").alias("day")), ["night", "day"])
+        current = current.join(F.broadcast(nights.select("night", F.col("newest_day").alias("day"))), ["night", "day"])
         if known is not None:  # what earlier nights brought for the day that may still be the newest
             before = read_staged(self.spark, self.path("staged"), STAGED_SCHEMAS[shop], [shop]).where(F.to_date("created_at") == F.lit(known))
-            before = before.join(ledger.select(F.col("night").alias("scrape_date")), "scrape_date", "left_semi")
+            before = before.join(F.broadcast(ledger.select(F.col("night").alias("scrape_date"))), "scrape_date", "left_semi")
             current = current.unionByName(by_product_and_day(before.select(
                 F.lit(None).cast("date").alias("night"), "created_at", "item_url", "price", "brand", F.col(SHOPS[shop].category_col).alias("category"))))
         run = self._run_dir(None)
@@ -82,7 +82,8 @@ class NightlyMart(PriceMart):
         self.rebuild_calendar()
         self.add_brands(shop, marts.brand_members(current))
         self.add_categories(shop, marts.category_members(current))
-        self.append_facts(shop, first_complete_prices(current))
+        days = {r["newest_day"] for r in nights.collect()} | {known}
+        self.append_facts(shop, first_complete_prices(current), days=days - {None})
         last_night = nights.agg(F.max("night")).first()[0]
         self.check(shop).withColumn("last_night", F.lit(last_night)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("source", "last_night").parquet(self.path("reports"))
@@ -109,14 +110,16 @@ def first_complete_prices(rows: DataFrame) -> DataFrame:
     Rows without a night came before all others.
     """
     keyed = rows.where("price IS NOT NULL").select(
-        "night", "day", "url", "created_at", "price", member_hash("brand").alias("brand_hash"), member_hash("category").alias("category_hash"))
-    nightly = pick_one(keyed, ["day", "url", "night"], marts.NEWEST_FIRST)
+        "night", "day", "url", "created_at", "price", F.unhex(member_hash("brand")).alias("brand_hash"),
+        F.unhex(member_hash("category")).alias("category_hash"))
+    # the sort key holds all that a fact needs, so it moves alone: v1 is the negated price, v2 and v3 are the hashes
+    nightly = keyed.groupBy("day", "url", "night").agg(F.min(sort_key(keyed, marts.NEWEST_FIRST)).alias("b"))
     so_far = Window.partitionBy("day", "url").orderBy(F.col("night").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    best = F.min(F.struct(sort_key(nightly, marts.NEWEST_FIRST).alias("order"), "price", "brand_hash", "category_hash")).over(so_far)
-    complete = nightly.select("day", "url", "night", best.alias("b")).where("b.brand_hash IS NOT NULL AND b.category_hash IS NOT NULL")
+    complete = nightly.select("day", "url", "night", F.min("b").over(so_far).alias("b")).where("b.v2 IS NOT NULL AND b.v3 IS NOT NULL")
     order = F.struct(F.col("night").isNotNull(), "night")
     first = complete.groupBy("day", "url").agg(F.min_by("b", order).alias("b"))
-    return first.select(day_epoch("day").alias("date_id"), F.md5("url").alias("url_hash"), "b.price", "b.brand_hash", "b.category_hash",
+    return first.select(day_epoch("day").alias("date_id"), F.md5("url").alias("url_hash"), (-F.col("b.v1")).alias("price"),
+                        F.lower(F.hex("b.v2")).alias("brand_hash"), F.lower(F.hex("b.v3")).alias("category_hash"),
                         fact_key(day_epoch("day"), F.col("url")).alias("dateid_url_hash"))
 
 

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from shelfmart.operators.joins import anti_join_new_keys
 from shelfmart.plans import marts
 from shelfmart.plans.nightly import NightlyMart, run_nights
 from shelfmart.shops import GRID
@@ -62,6 +63,13 @@ def test_runs_agree_with_one_job_a_night(spark):
     assert facts(whole) == wanted
 
 
+def test_a_new_mart_shuffles_no_facts_to_look_for_stored_ones(spark):
+    mart = NightlyMart(spark, new_workspace(spark, "test-nights"))
+    candidates = spark.range(10).select(F.lit("grid").alias("source"), F.col("id").cast("string").alias("dateid_url_hash"))
+    new = anti_join_new_keys(candidates, mart.facts(), ["source", "dateid_url_hash"])
+    assert "Exchange" not in new._jdf.queryExecution().executedPlan().toString() and new.count() == 10
+
+
 def test_runs_over_consecutive_dates_of_the_tables(spark, tiny):
     root = new_workspace(spark, "test-nights")
     for first, last in (("2024-01-01", "2024-01-03"), ("2024-01-04", "2024-01-06")):
