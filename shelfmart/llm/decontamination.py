@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmart.llm.hashing import WORD_CODES, mix
+from shelfmart.llm.key_filter import split_rows
 from shelfmart.workspace import new_workspace
 
 WINDOW, SHINGLE = 10, 3
@@ -141,8 +142,15 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark window."""
+    """The documents that hold no benchmark window.
+
+    Only texts that may be among those with one are shuffled, to be compared with them.
+    """
     digest = F.sha2("text", 256)  # a text decides alone, whatever its id
     found = benchmark_overlap(docs.select(digest.alias("doc_id"), "text"), benchmark)
-    hit = found.filter("n_hit > 0").select(F.col("doc_id").alias("_digest"))
-    return docs.withColumn("_digest", digest).join(hit, "_digest", "left_anti").drop("_digest")
+    path = new_workspace(docs.sparkSession, "contaminated")
+    found.filter("n_hit > 0").select(F.col("doc_id").alias("_digest")).distinct().write.parquet(path)
+    hit = docs.sparkSession.read.parquet(path)
+    doubtful, clean = split_rows(docs.withColumn("_digest", digest).withColumn("_key", F.xxhash64("_digest")), "_key",
+                                 hit.select(F.xxhash64("_digest").alias("_key")))
+    return clean.unionByName(doubtful.join(hit, "_digest", "left_anti")).drop("_digest", "_key")

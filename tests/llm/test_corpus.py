@@ -19,7 +19,9 @@ from tokenizers import Tokenizer
 from shelfmart.llm import byte_pairs, decontamination, jobs, near_duplicates, personal_data, quality, sharding, token_files, toxicity
 from shelfmart.llm import statistics as stats
 from shelfmart.llm.files import open_file
+from shelfmart.llm.key_filter import split_rows
 from shelfmart.llm.outliers import robust_distances
+from shelfmart.llm.shingle_join import parity_bits
 from shelfmart.llm.web_archive import RECORDS, read_records, record_index, write_archives, zip_members
 
 DOCS = "doc_id long, text string, lang string, source string, band string, root string"
@@ -91,6 +93,16 @@ def test_benchmark_passages_in_repeated_rows_and_without_an_id(spark):
     assert {(r.doc_id, r.text) for r in kept.collect()} == {rows[3], rows[5], rows[6]}
 
 
+def test_documents_without_benchmark_passages_are_not_shuffled(spark, docs):
+    item = words(4, 30)
+    kept = decontamination.drop_contaminated(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert "hashpartitioning(_digest" not in kept._jdf.queryExecution().executedPlan().toString()
+    keys = spark.createDataFrame([(1,), (2,), (2,), (None,), (-5,)], "key long")
+    possible, others = split_rows(keys, "key", keys.filter("key = 2"))
+    assert [r.key for r in possible.collect()] == [2, 2]
+    assert sorted((r.key for r in others.collect()), key=str) == [-5, 1, None]
+
+
 def test_quality_without_labelled_documents(spark, docs):
     labels = spark.createDataFrame([(999, 1)], "doc_id long, quality int")
     model = quality.train_quality(docs, labels)
