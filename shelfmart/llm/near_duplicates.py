@@ -11,7 +11,8 @@ compared in full. A bucket is never paired with itself: its members meet its
 leader, the member that shares most buckets and so lies near the group's centre.
 Members unlike their leader may still be alike among themselves or like other
 members. Such pairs must share one of their first shingles when those missing
-from the leader come first, so only documents that share one of these meet.
+from the leader come first, so only documents that share one of these meet. Bits
+that every shingle flips tell most of them apart before their texts are read.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmart.llm.hashing import WORD_CODES, mix
+from shelfmart.llm.key_filter import possible_rows
+from shelfmart.llm.shingle_join import parity_bits
 from shelfmart.operators.graph import connected_components
 from shelfmart.workspace import new_workspace
 
@@ -32,6 +35,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
 SIGNED_TOGETHER = 30_000  # shingles, few enough for a core's cache
 SHARED = SIMILARITY / (1 + SIMILARITY)  # of the weights of two alike documents together
+BITS = [f"bits_{i}" for i in range(8)]  # 512 parities of a document's elements
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
@@ -144,7 +148,7 @@ def first_elements(member: np.ndarray, leader: np.ndarray) -> np.ndarray:
 
 
 def _with_leader(batches):
-    """Whether each member ``b`` is like its leader ``a``, and its first elements."""
+    """Whether each member ``b`` is like its leader ``a``, its first elements and the parities of all."""
     last = {}
     for batch in batches:
         rows = []
@@ -154,9 +158,11 @@ def _with_leader(batches):
                 last = {a: (leader, _elements(*leader))}
             leader, known = last[a]
             member = shingles(text_b)
-            first = first_elements(_elements(*member), known).view(np.int64)
-            rows.append((a, b, int(member[1].sum()), weighted_jaccard(leader, member) >= SIMILARITY, first))
-        yield pd.DataFrame(rows, columns=["a", "b", "weight", "alike", "first"])
+            elements = _elements(*member)
+            first = first_elements(elements, known).view(np.int64)
+            rows.append((a, b, len(elements), weighted_jaccard(leader, member) >= SIMILARITY, first,
+                         *parity_bits(elements, 64 * len(BITS)).tolist()))
+        yield pd.DataFrame(rows, columns=["a", "b", "weight", "alike", "first", *BITS])
 
 
 def _alike(batches):
@@ -183,6 +189,12 @@ def _can_be_alike(p: str, q: str) -> Column:
     return (F.col(f"{p}.weight") - F.col(f"{p}.at") >= needed) & (F.col(f"{q}.weight") - F.col(f"{q}.at") >= needed)
 
 
+def _bits_alike(p: str, q: str) -> Column:
+    """Do two documents differ in no more parities than alike ones may differ in elements?"""
+    unlike = sum((F.bit_count(F.col(f"{p}.{k}").bitwiseXOR(F.col(f"{q}.{k}"))) for k in BITS), F.lit(0))
+    return unlike <= (1 - 2 * SHARED) * (F.col(f"{p}.weight") + F.col(f"{q}.weight")) + 1e-6
+
+
 def _size_class(weight: Column) -> Column:
     return F.floor(F.log(weight) / 0.05)
 
@@ -201,7 +213,8 @@ def _stray_pairs(marks: DataFrame) -> DataFrame:
 
     def meet(p: DataFrame, q: DataFrame) -> DataFrame:
         same = [F.col(f"p.{k}") == F.col(f"q.{k}") for k in ("leader", "element", "size")]
-        return (p.alias("p").join(q.alias("q"), [*same, F.col("p.root") != F.col("q.root"), _can_be_alike("p", "q")])
+        return (p.alias("p").join(q.alias("q"), [*same, F.col("p.root") != F.col("q.root"), _can_be_alike("p", "q"),
+                                            _bits_alike("p", "q")])
                 .select(F.least("p.id", "q.id").alias("a"), F.greatest("p.id", "q.id").alias("b")))
 
     return meet(heavy.filter("stray"), light).unionByName(meet(heavy.filter("NOT stray"), light.filter("stray")))
@@ -234,32 +247,41 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     leaders = members.groupBy("band").agg(F.max(F.struct("met", "id"))["id"].alias("a"))
     pairs = stored(members.join(leaders, "band").select("a", F.col("id").alias("b")).distinct(), "leader-pairs")
     compared = stored(_with_texts(pairs, texts).mapInPandas(
-        _with_leader, f"a {kind}, b {kind}, weight long, alike boolean, first array<long>"), "compared")
+        _with_leader, f"a {kind}, b {kind}, weight long, alike boolean, first array<long>, {', '.join(f'{k} long' for k in BITS)}"), "compared")
     classes = connected_components(compared.filter("alike").select("a", "b")).checkpoint()
 
-    def marks(classes: DataFrame) -> DataFrame:
-        """First elements of all members of groups with strays, which are those outside their leader's class."""
-        placed = (compared.join(classes.select(F.col("node").alias("b"), "root"), "b", "left")
-                  .join(classes.select(F.col("node").alias("a"), F.col("root").alias("main")), "a")
-                  .withColumn("root", F.coalesce("root", "b")).withColumn("stray", F.col("root") != F.col("main")))
-        mixed = placed.filter("stray").select("a").distinct()
-        return placed.join(mixed, "a", "left_semi").select(
-            F.col("a").alias("leader"), F.col("b").alias("id"), "weight", "root", "stray", F.posexplode("first").alias("at", "element"))
+    def placed(rows: DataFrame, classes: DataFrame) -> DataFrame:
+        """The rows with their documents' classes; strays are those outside their leader's class."""
+        return (rows.join(classes.select(F.col("node").alias("id"), "root"), "id", "left")
+                .join(classes.select(F.col("node").alias("leader"), F.col("root").alias("main")), "leader")
+                .withColumn("root", F.coalesce("root", "id")).withColumn("stray", F.col("root") != F.col("main")).drop("main"))
 
     def joined(classes: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
         """The classes after a full comparison of more pairs."""
         pairs = stored(pairs.distinct(), f"{name}-pairs")
-        links = stored(_with_texts(pairs, texts).mapInPandas(_alike, pairs.schema), f"{name}-links")
+        wanted = pairs.select(F.xxhash64("a").alias("key")).union(pairs.select(F.xxhash64("b")))
+        some = possible_rows(texts.withColumn("key", F.xxhash64("doc_id")), "key", wanted)
+        links = stored(_with_texts(pairs, some).mapInPandas(_alike, pairs.schema), f"{name}-links")
         return connected_components(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links)).checkpoint()
 
+    # first elements that a stray shares with another class of its group; most elements occur in one document only
+    members = stored(placed(compared.select(F.col("a").alias("leader"), F.col("b").alias("id")), classes), "placed")
+    mixed = members.join(members.filter("stray").select("leader").distinct(), "leader", "left_semi")
+    elements = (compared.withColumnsRenamed({"a": "leader", "b": "id"}).join(mixed, ["leader", "id"])
+                .select("leader", "id", "weight", "root", "stray", *BITS, F.posexplode("first").alias("at", "element"))
+                .withColumn("key", F.xxhash64("leader", "element")))
+    shared = elements.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("stray").alias("stray")).filter(
+        "stray AND low != high")
+    marks = stored(possible_rows(elements, "key", shared).drop("key"), "marks")
+
     # strays with a common element meet one of them first, which leaves few classes to pair
-    strays = marks(classes).filter("stray")
+    strays = marks.filter("stray")
     heads = strays.groupBy("leader", "element").agg(F.min(F.struct("id", "weight", "at")).alias("h")).select("leader", "element", "h.*")
     near = (strays.alias("p").join(heads.alias("q"), ["leader", "element"])
             .filter((F.col("p.id") != F.col("q.id")) & _can_be_alike("p", "q"))
             .select(F.col("q.id").alias("a"), F.col("p.id").alias("b")))
     classes = joined(classes, near, "head")
-    classes = joined(classes, _stray_pairs(marks(classes)), "stray")
+    classes = joined(classes, _stray_pairs(placed(marks.drop("root", "stray"), classes)), "stray")
 
     grouped = first.select("digest", "id").join(classes.withColumnRenamed("node", "id"), "id", "left").select(
         "digest", F.coalesce("root", "id").alias("class_id"))

@@ -58,6 +58,17 @@ def test_one_row_is_kept_of_copies_with_equal_or_missing_ids(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (None, b), (2, c), (3, d)], key=str)
 
 
+def test_strays_with_a_common_shingle_are_paired_only_if_their_parities_are_alike(spark):
+    near = words(30, 200).split()
+    rows = []
+    for i, text in enumerate([" ".join(near), " ".join([*near[:100], "other", *near[101:]]), words(31, 200)]):
+        elements = near_duplicates._elements(*near_duplicates.shingles(text))
+        rows.append((9, i, len(elements), i, True, 0, 7, *parity_bits(elements, 512).tolist()))
+    marks = spark.createDataFrame(rows, "leader long, id long, weight long, root long, stray boolean, at int, element long, "
+                                  + ", ".join(f"{k} long" for k in near_duplicates.BITS))
+    assert {tuple(r) for r in near_duplicates._stray_pairs(marks).collect()} == {(0, 1)}
+
+
 def test_signatures_estimate_weighted_jaccard():
     rng, errors = np.random.default_rng(0), []
     for _ in range(60):
